@@ -90,7 +90,8 @@ def _per_fold_ranks(df: DataFrame, stage: str, k: int, seed: int, rid: list[str]
     """Rows repeated for each fold, ranked within (fold, learner, class) by a fold-specific order,
     with the learner's class counts attached."""
     with_counts = join_keys(df, _class_counts(df), ["user_id"], "inner")
-    folds = with_counts.withColumn("fold_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).cast("int"))
+    folds = with_counts.withColumn("fold_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    folds = folds.withColumn("fold_n", F.col("fold_n").cast("int"))
     keyed = folds.withColumn("_h", seeded_hash(seed, stage, "fold_n", *rid))
     return number_rows(keyed, ["fold_n", "user_id", "score"], ["_h", *rid], "_r", None)
 
