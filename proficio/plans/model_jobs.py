@@ -19,3 +19,32 @@ def irt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold IRT evaluation: one metrics row per fold."""
     responses, _ = _prepared(spark, data_dir)
     return cross_validate(responses, "IRT")
+
+
+def _neural_cv(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
+    responses, prepared = _prepared(spark, data_dir)
+    q = pin(prepared.item_concepts)
+    n_concepts = max(_q_concept_count(spark, data_dir), 1) if kind == "CAKE" else None
+    return cross_validate(responses, kind, item_concepts=q, n_concepts=n_concepts, **fit_args)
+
+
+def _q_concept_count(spark: SparkSession, data_dir: str) -> int:
+    """Distinct concepts that some problem of the multi-skill log keeps."""
+    from proficio.operators.qmatrix import q_from_delimited
+    q, _ = q_from_delimited(read_table(spark, data_dir, "answer_log"), "problem_id", "list_skill_ids")
+    return q.select("concept_id").distinct().count()
+
+
+def ncdm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold NCDM evaluation with the concept mask: one metrics row per fold."""
+    return _neural_cv(spark, data_dir, "NCDM")
+
+
+def kancd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold KaNCD evaluation (20 latent dimensions, gmf interaction)."""
+    return _neural_cv(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
+
+
+def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold CAKE evaluation without concept labels."""
+    return _neural_cv(spark, data_dir, "CAKE")
