@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from proficio.plans import prepare
@@ -48,3 +49,162 @@ def kancd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold CAKE evaluation without concept labels."""
     return _neural_cv(spark, data_dir, "CAKE")
+
+
+# ---------------------------------------------------------------- single-fold fits and scoring
+
+def _fold_zero(spark: SparkSession, data_dir: str):
+    """Prepared multi-skill responses split by the basic design, fold 0 only, plus the prepared tables."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.splits import build_split
+    responses, prepared = _prepared(spark, data_dir)
+    split = pin(build_split(responses, "basic").where(F.col("fold_n") == 0))
+    return split, prepared
+
+
+def _parts(split: DataFrame):
+    from pyspark.sql import functions as F
+    train = split.where(F.col("part") == "train").select("fold_n", "user_id", "item_id", F.col("score").alias("y"))
+    test = split.where(F.col("part") == "test").select("fold_n", "user_id", "item_id", F.col("score").alias("y"))
+    valid = split.where(F.col("part") == "valid").select("fold_n", "user_id", "item_id", "score")
+    return train, test, valid
+
+
+def _neural_fold_zero(spark: SparkSession, data_dir: str, kind: str, **fit_args):
+    from proficio.operators import neural
+    split, prepared = _fold_zero(spark, data_dir)
+    train, test, valid = _parts(split)
+    n_concepts = max(_q_concept_count(spark, data_dir), 1) if kind == "CAKE" else None
+    model = neural.fit(kind, train, pin(prepared.item_concepts), ["fold_n"], monitor=test,
+                       n_concepts=n_concepts, **fit_args)
+    return model, valid, prepared
+
+
+def neural_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and value summaries of NCDM's seeded starting tables: users, items and shared layers."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators import neural
+    split, prepared = _fold_zero(spark, data_dir)
+    train, _, _ = _parts(split)
+    q = pin(prepared.item_concepts)
+    width = int(q.agg(F.max("concept_id")).first()[0] or 0) + 1
+    users, items, _ = neural.init_tables(neural.SPECS["NCDM"], train, ["fold_n"], width, 20, neural.SEED)
+    rng = np.random.default_rng(neural.SEED)
+    shared = neural.init_shared(neural.SPECS["NCDM"], width, 20, "gmf", rng)
+
+    def summary(df, name, col):
+        vals = df.select(F.explode(col).alias("x"))
+        return vals.agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("n_values"),
+                        F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+    rows = [(n, int(a.size), float(a.mean()), float(a.std())) for n, a in shared.items()]
+    layers = spark.createDataFrame(rows, "table string, n_values long, mean double, sd double")
+    return summary(users, "users", "vec").unionByName(summary(items, "items", "vec")).unionByName(
+        summary(items, "item_disc", F.array("disc"))).unionByName(layers)
+
+
+def ncdm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NCDM trained on fold 0's train part: each learner's fitted proficiency embedding."""
+    model, _, _ = _neural_fold_zero(spark, data_dir, "NCDM")
+    return model.users.select("fold_n", "user_id", "vec")
+
+
+def kancd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KaNCD (gmf interaction, 20 latent dimensions) trained on fold 0: learner latent vectors."""
+    model, _, _ = _neural_fold_zero(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
+    return model.users.select("fold_n", "user_id", "vec")
+
+
+def cake_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CAKE trained on fold 0 without concept labels: learner embeddings."""
+    model, _, _ = _neural_fold_zero(spark, data_dir, "CAKE")
+    return model.users.select("fold_n", "user_id", "vec")
+
+
+def _neural_predict(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
+    from proficio.operators import neural
+    model, valid, _ = _neural_fold_zero(spark, data_dir, kind, **fit_args)
+    return neural.predict(model, valid).select("user_id", "item_id", "score", "p", "is_cold")
+
+
+def ncdm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 0 valid pairs scored by NCDM trained on fold 0's train part."""
+    return _neural_predict(spark, data_dir, "NCDM")
+
+
+def kancd_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 0 valid pairs scored by KaNCD trained on fold 0's train part."""
+    return _neural_predict(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
+
+
+def cake_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold 0 valid pairs scored by CAKE trained on fold 0's train part."""
+    return _neural_predict(spark, data_dir, "CAKE")
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NCDM on fold 0: mean batch loss and test-part metrics after every epoch."""
+    from proficio.operators import neural
+    model, _, _ = _neural_fold_zero(spark, data_dir, "NCDM")
+    return neural.training_history(model)
+
+
+def export_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-concept proficiency of every learner from NCDM trained on fold 0, with raw learner ids."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators import neural
+    model, _, prepared = _neural_fold_zero(spark, data_dir, "NCDM")
+    users = prepared.keys["users"].select(F.col("dense_id").alias("user_id"), F.col("raw_id").alias("raw_user_id"))
+    return neural.diagnosis(model).join(users, "user_id").select(
+        "fold_n", "raw_user_id", "user_id", "concept_id", "proficiency")
+
+
+def irt_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded starting parameters of every answered problem, with the ability grid's prior weight range."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.irt import irt_grid
+    from proficio.operators.irt import irt_init as init
+    log = read_table(spark, data_dir, "answer_log").where(F.col("correct").isNotNull())
+    items = init(log.select(F.col("problem_id").alias("item_id")))
+    grid = irt_grid(spark)
+    g = grid.agg(F.count(F.lit(1)).alias("nodes"), F.min("theta").alias("theta_min"),
+                 F.max("theta").alias("theta_max"), F.sum("weight").alias("weight_sum"))
+    return items.crossJoin(F.broadcast(g))
+
+
+def irt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IRT fitted by EM on all first attempts of the answer log: item parameters."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.irt import irt_fit as fit
+    from proficio.plans.prepare_jobs import scored_first_attempts
+    answers = scored_first_attempts(spark, data_dir).select("user_id", F.col("problem_id").alias("item_id"), "y")
+    model = fit(answers)
+    return model.items.withColumnRenamed("item_id", "problem_id")
+
+
+def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit IRT on every fold, store it per run key, load it back in a second run that skips
+    training, and score the valid rows with both: p_fitted must equal p_reloaded."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.irt import irt_fit as fit
+    from proficio.operators.irt import irt_predict
+    from proficio.operators.splits import build_split
+    from proficio.session import scratch_folder
+    from proficio.sources.model_store import load_or_fit_irt
+    responses, _ = _prepared(spark, data_dir)
+    split = pin(build_split(responses, "basic"))
+    train = split.where(F.col("part") == "train").select("fold_n", "user_id", "item_id", F.col("score").alias("y"))
+    valid = split.where(F.col("part") == "valid").select("fold_n", "user_id", "item_id", "score")
+    folder = scratch_folder(spark, "models")
+    run = {"model": "IRT", "run_type": "basic", "dataset": "answer_log"}
+    first, reused_first = load_or_fit_irt(spark, folder, run, lambda: fit(train, ["fold_n"]))
+    second, reused_second = load_or_fit_irt(spark, folder, run, lambda: fit(train, ["fold_n"]))
+    a = irt_predict(valid, first).select("fold_n", "user_id", "item_id", F.col("p").alias("p_fitted"))
+    b = irt_predict(valid, second).select("fold_n", "user_id", "item_id", F.col("p").alias("p_reloaded"))
+    return a.join(b, ["fold_n", "user_id", "item_id"]).withColumn("reused", F.lit(reused_second)) \
+        .withColumn("first_reused", F.lit(reused_first))
