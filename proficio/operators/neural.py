@@ -36,7 +36,7 @@ from proficio.functions.columns import seeded_hash, seeded_normal
 from proficio.functions.joins import join_keys
 from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
-from proficio.session import pin, shuffle_partitions
+from proficio.session import pin
 
 SEED = 7
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-8
@@ -467,7 +467,8 @@ def _merge_shared(out: DataFrame, keys: list[str], shared: dict, n_params: int)
 def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list[str] | None = None,
         monitor: DataFrame | None = None, n_concepts: int | None = None, epochs: int = 3, lr: float = 0.01,
         batch_size: int = 32, dropout: float = 0.5, dim: int = 20, mf_type: str = "gmf",
-        buckets: int | None = None, rounds_per_epoch: int = 2, seed: int = SEED) -> NeuralModel:
+        buckets: int | None = None, rounds_per_epoch: int | None = None, rows_per_bucket: int = 50_000,
+        seed: int = SEED) -> NeuralModel:
     """Train ``kind`` on ``train(keys, user_id, item_id, y)``.
 
     ``item_concepts(item_id, concept_id)`` gives masks (NCDM, KaNCD) and the
@@ -500,8 +501,12 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
     n_params = len(next(iter(shared.values()))[0])
     users, items, sd = init_tables(spec, answers, keys, width, dim, seed)
     users, items = pin(users), pin(items)
-    n_buckets = buckets or shuffle_partitions(spark)
-    rounds = max(1, rounds_per_epoch)
+    if buckets is None:
+        # buckets follow the data: the largest run is cut into pieces of about rows_per_bucket
+        per_run = answers.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        buckets = max(1, math.ceil(per_run / rows_per_bucket))
+    n_buckets = buckets
+    rounds = max(1, rounds_per_epoch if rounds_per_epoch is not None else (2 if n_buckets > 1 else 1))
     bucketed = answers.withColumn("_bucket", F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets)).cast("int")) \
         .withColumn("_slice", F.pmod(seeded_hash(seed, "slice", *keys, "user_id", "item_id"), F.lit(rounds)))
     bucketed = pin(bucketed.repartition(*keys, "_bucket"))
@@ -533,7 +538,9 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
                                    seed, epoch, rnd)
             out = rows.select(*keys, "_bucket", "user_id", "item_id", "y").groupBy(*keys, "_bucket").cogroup(
                 params.groupBy(*side_keys)).applyInPandas(kernel, schema)
-            out = pin(out)
+            # one round's output is used by three merges; cached, not checkpointed, since the
+            # parameter tables below are checkpointed every round and bound the lineage
+            out = out.persist()
             new_users = out.where(F.col("kind") == "u").select(
                 *keys, F.col("id").alias("user_id"), "vec", "m", "v", "t")
             merged = _merge_items(out, keys, model.items)
@@ -546,6 +553,7 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
                 rk = tuple(r[k] for k in keys)
                 loss_sum[rk] = loss_sum.get(rk, 0.0) + r["loss"]
                 batch_count[rk] = batch_count.get(rk, 0) + r["cnt"]
+            out.unpersist()
         metrics = {}
         if monitor is not None:
             scored = predict(model, monitor.select(*keys, "user_id", "item_id", F.col("y").alias("score")))

@@ -31,3 +31,48 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+TABLES = ["answer_log", "skill_log", "quiz_answers", "question_subjects", "exercise_catalogue",
+          "exercise_attempts", "live_answers", "fold_results"]
+
+
+def duck(data_dir):
+    """A DuckDB connection with the raw tables of ``data_dir`` as views under their names."""
+    import duckdb
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con
+
+
+def _cell(v):
+    import numpy as np
+    if v is None or v is np.ma.masked:
+        return "None"
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _cell(v.item())
+    try:
+        import pandas as pd
+        if v is pd.NA:
+            return "None"
+    except ImportError:
+        pass
+    if isinstance(v, float):
+        return "None" if v != v else f"{v:.6g}"
+    if hasattr(v, "__len__") and not isinstance(v, str):
+        return str([_cell(x) for x in v])
+    if hasattr(v, "item"):
+        return _cell(v.item())
+    return str(v)
+
+
+def assert_same_rows(spark_df, sql_df):
+    """Equal as multisets of rows, floats compared to 6 significant digits."""
+    a = spark_df.toPandas()
+    cols = list(a.columns)
+    assert list(sql_df.columns) == cols
+    left = sorted(tuple(_cell(v) for v in row) for row in a[cols].itertuples(index=False))
+    right = sorted(tuple(_cell(v) for v in row) for row in sql_df[cols].itertuples(index=False))
+    assert len(left) == len(right)
+    assert left == right
