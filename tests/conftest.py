@@ -47,32 +47,53 @@ def duck(data_dir):
 
 
 def _cell(v):
+    """A comparable form of a cell: None for nulls, floats kept, lists as tuples."""
     import numpy as np
     if v is None or v is np.ma.masked:
-        return "None"
-    if isinstance(v, np.ndarray) and v.ndim == 0:
-        return _cell(v.item())
+        return None
     try:
         import pandas as pd
-        if v is pd.NA:
-            return "None"
+        if v is pd.NA or v is pd.NaT:
+            return None
     except ImportError:
         pass
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _cell(v.item())
+    if hasattr(v, "item") and not hasattr(v, "__len__"):
+        v = v.item()
     if isinstance(v, float):
-        return "None" if v != v else f"{v:.6g}"
+        return None if v != v else v
     if hasattr(v, "__len__") and not isinstance(v, str):
-        return str([_cell(x) for x in v])
-    if hasattr(v, "item"):
-        return _cell(v.item())
-    return str(v)
+        return tuple(_cell(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, f"{v:.4e}")
+        return (2, str(v))
+    return tuple(k(v) for v in row)
+
+
+def _close(a, b):
+    import math
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, sql_df):
-    """Equal as multisets of rows, floats compared to 6 significant digits."""
+    """Equal as multisets of rows, floats compared with a relative tolerance of 1e-6."""
     a = spark_df.toPandas()
     cols = list(a.columns)
     assert list(sql_df.columns) == cols
-    left = sorted(tuple(_cell(v) for v in row) for row in a[cols].itertuples(index=False))
-    right = sorted(tuple(_cell(v) for v in row) for row in sql_df[cols].itertuples(index=False))
+    left = sorted((tuple(_cell(v) for v in row) for row in a[cols].itertuples(index=False)), key=_sort_key)
+    right = sorted((tuple(_cell(v) for v in row) for row in sql_df[cols].itertuples(index=False)), key=_sort_key)
     assert len(left) == len(right)
-    assert left == right
+    for x, y in zip(left, right):
+        assert all(_close(p, q) for p, q in zip(x, y)), (x, y)
