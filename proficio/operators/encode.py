@@ -16,19 +16,23 @@ def k_core(df: DataFrame, user: str = "user_id", item: str = "item_id",
     until a round drops nothing.  Counts are rows, not distinct partners.
 
     Each round is two partial-aggregated counts and two semi-joins with the
-    surviving ids; the result of every round is checkpointed, so the lineage
-    stays one round deep and a lost executor recomputes at most one round.
-    An empty table ends the loop.
+    surviving ids.  The distinct id counts of the input, taken once, bound
+    every later id set, so they decide whether the id sets are broadcast.
+    Every round's result is checkpointed, so the lineage stays one round deep
+    and a lost executor recomputes at most one round.  An empty table ends
+    the loop.
     """
     current = pin(df)
-    n = current.count()
+    sizes = current.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(item).alias("items"),
+                        F.count_distinct(user).alias("users")).first()
+    n, n_items, n_users = sizes["n"], sizes["items"], sizes["users"]
     for _ in range(max_rounds):
         if n == 0:
             break
         items = current.groupBy(item).count().filter(F.col("count") >= min_per_item).select(item)
-        current = join_keys(current, items, [item], "left_semi")
+        current = join_keys(current, items, [item], "left_semi", n_keys=n_items)
         users = current.groupBy(user).count().filter(F.col("count") >= min_per_user).select(user)
-        current = pin(join_keys(current, users, [user], "left_semi"))
+        current = pin(join_keys(current, users, [user], "left_semi", n_keys=n_users))
         m = current.count()
         if m == n:
             break

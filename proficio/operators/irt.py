@@ -374,8 +374,9 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
         ll = likelihood(answers, items, grid, keys)
         post = pin(posterior(ll, prior, keys, keys))
         counts = expected_counts(answers, post, keys)
-        items = pin(update_items(items, counts, grid, keys, m_steps, lr, epsilon))
-        prior = pin(population(post, keys))
+        # the M-step checkpoints its iterates, so the new tables need no checkpoint of their own
+        items = update_items(items, counts, grid, keys, m_steps, lr, epsilon)
+        prior = population(post, keys)
     users = abilities(answers, items, grid, keys, m_steps, ability_lr, epsilon)
     return IRTModel(items, users, grid, prior, keys, seed)
 

@@ -23,7 +23,9 @@ quality is judged on held-out answers.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,6 +40,7 @@ from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
 from proficio.session import pin
 
+LOG = logging.getLogger("proficio.neural")
 SEED = 7
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-8
 CHUNK = 8192
@@ -540,7 +543,11 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
                 params.groupBy(*side_keys)).applyInPandas(kernel, schema)
             # one round's output is used by three merges; cached, not checkpointed, since the
             # parameter tables below are checkpointed every round and bound the lineage
+            started = time.time()
             out = out.persist()
+            out.where(F.col("kind") == "l").count()
+            LOG.info("%s epoch %d round %d: kernels %.1f s", kind, epoch, rnd, time.time() - started)
+            started = time.time()
             new_users = out.where(F.col("kind") == "u").select(
                 *keys, F.col("id").alias("user_id"), "vec", "m", "v", "t")
             merged = _merge_items(out, keys, model.items)
@@ -554,11 +561,14 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
                 loss_sum[rk] = loss_sum.get(rk, 0.0) + r["loss"]
                 batch_count[rk] = batch_count.get(rk, 0) + r["cnt"]
             out.unpersist()
+            LOG.info("%s epoch %d round %d: merges %.1f s", kind, epoch, rnd, time.time() - started)
         metrics = {}
+        started = time.time()
         if monitor is not None:
             scored = predict(model, monitor.select(*keys, "user_id", "item_id", F.col("y").alias("score")))
             for r in evaluate(scored, keys, "score", "p").collect():
                 metrics[tuple(r[k] for k in keys)] = r
+        LOG.info("%s epoch %d: monitor %.1f s", kind, epoch, time.time() - started)
         for rk in run_keys:
             m = metrics.get(rk)
             model.history.append(dict(zip(keys, rk), epoch=epoch,
