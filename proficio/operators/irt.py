@@ -305,18 +305,23 @@ def _ability_kernel(thetas: np.ndarray, steps: int, lr: float, keys: list[str]):
 
 
 def abilities(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list[str] | None = None,
-              steps: int = 10, lr: float = 0.001, epsilon: float = 1e-3, buckets: int | None = None) -> DataFrame:
+              steps: int = 10, lr: float = 0.001, epsilon: float = 1e-3, buckets: int | None = None,
+              rows_per_bucket: int = 500_000) -> DataFrame:
     """Each learner's ability: start at the grid node of highest likelihood (no prior;
     ties to the lower node), then up to ``steps`` gradient-ascent steps.  All learners
     stop together from step 7 on once the largest change in a step is below ``epsilon``.
 
-    Learners are hashed into buckets; one Arrow-batched kernel call handles a bucket.
-    A learner's answers are bounded by the number of items, so no bucket is unbounded.
+    Learners are hashed into buckets of about ``rows_per_bucket`` answers; one
+    Arrow-batched kernel call handles a bucket.  A learner's answers are bounded by the
+    number of items, so no bucket is unbounded.
     """
     keys = keys or []
     thetas, _ = grid_values(grid)
     joined = _with_items(answers.select(*keys, "user_id", "item_id", "y"), items, keys)
-    n_buckets = buckets or shuffle_partitions(answers.sparkSession) * 4
+    if buckets is None:
+        # enough buckets for parallelism, and more as the data grows so each fits in memory
+        buckets = max(shuffle_partitions(answers.sparkSession) * 4, math.ceil(answers.count() / rows_per_bucket))
+    n_buckets = buckets
     bucketed = joined.withColumn("_bucket", F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets)))
     key_fields = [f for f in answers.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [
