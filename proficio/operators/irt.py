@@ -16,7 +16,9 @@ and row counts reach the driver.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from proficio.functions.columns import seeded_normal, seeded_uniform
 from proficio.functions.joins import join_keys
 from proficio.session import pin, shuffle_partitions
 
+LOG = logging.getLogger("proficio.irt")
 D = 1.702
 EPS = 1e-9
 SEED = 2024
@@ -102,15 +105,13 @@ def likelihood(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list
     with partial aggregation, so only (learner, node) sums are shuffled.
     """
     keys = keys or []
-    thetas, _ = grid_values(grid)
     joined = _with_items(answers, items, keys)
-    grid_arr = F.array(*[F.lit(float(t)) for t in thetas])
-    y = F.col("y").cast("double")
-    terms = F.transform(grid_arr, lambda t: y * F.log(p3pl(F.col("a"), F.col("b"), F.col("c"), t) + EPS)
-                        + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p3pl(F.col("a"), F.col("b"), F.col("c"), t) + EPS))
-    expanded = joined.select(*keys, "user_id", F.posexplode(terms).alias("node", "term"))
-    return expanded.groupBy(*keys, "user_id", "node").agg(F.sum("term").alias("ll")) \
-        .withColumn("node", F.col("node").cast("int"))
+    # the grid has a fixed, small number of nodes; the product with it stays in generated code
+    expanded = joined.crossJoin(F.broadcast(grid.select("node", "theta")))
+    p = p3pl(F.col("a"), F.col("b"), F.col("c"), F.col("theta"))
+    # answers are 0 or 1, so only the log of the chosen outcome's probability is needed
+    term = F.log(F.when(F.col("y") == 1, p).otherwise(F.lit(1.0) - p) + EPS)
+    return expanded.groupBy(*keys, "user_id", "node").agg(F.sum(term).alias("ll"))
 
 
 def posterior(ll: DataFrame, prior: DataFrame, keys: list[str] | None = None,
@@ -375,14 +376,20 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
         runs = answers.select(*keys).distinct()
         prior = runs.crossJoin(F.broadcast(grid.select("node", "weight")))
     prior = pin(prior.select(*keys, "node", "weight"))
-    for _ in range(em_rounds):
+    for rnd in range(em_rounds):
+        started = time.time()
         ll = likelihood(answers, items, grid, keys)
         post = pin(posterior(ll, prior, keys, keys))
+        LOG.info("EM round %d: E-step %.1f s", rnd, time.time() - started)
+        started = time.time()
         counts = expected_counts(answers, post, keys)
         # the M-step checkpoints its iterates, so the new tables need no checkpoint of their own
         items = update_items(items, counts, grid, keys, m_steps, lr, epsilon)
         prior = population(post, keys)
+        LOG.info("EM round %d: counts and M-step %.1f s", rnd, time.time() - started)
+    started = time.time()
     users = abilities(answers, items, grid, keys, m_steps, ability_lr, epsilon)
+    LOG.info("abilities %.1f s", time.time() - started)
     return IRTModel(items, users, grid, prior, keys, seed)
 
 

@@ -35,7 +35,9 @@ def test_split_is_stored_partitioned_and_reused(spark, tmp_path):
     assert (reused, reused_again) == (False, True)
     assert split.count() == again.count() == 6 * 12 * 5
     folder = [d for d in os.listdir(tmp_path)][0]
-    assert sorted(os.listdir(tmp_path / folder / "split"))[:2] == ["_SUCCESS", "fold_n=0"]
+    entries = set(os.listdir(tmp_path / folder / "split"))
+    assert {"_SUCCESS", "fold_n=0", "fold_n=4"} <= entries
+    assert {"part=train", "part=test", "part=valid"} <= set(os.listdir(tmp_path / folder / "split" / "fold_n=0"))
 
 
 def test_ledger_appends_only_new_runs(spark, sf0001, tmp_path):
