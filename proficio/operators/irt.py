@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from proficio.functions.columns import seeded_normal, seeded_uniform
 from proficio.functions.joins import join_keys
-from proficio.session import pin, shuffle_partitions
+from proficio.session import ensure_importable, pin, shuffle_partitions
 
 LOG = logging.getLogger("proficio.irt")
 D = 1.702
@@ -263,6 +263,7 @@ def update_items(items: DataFrame, counts: DataFrame, grid: DataFrame, keys: lis
         T.StructField("a_iter", T.ArrayType(T.DoubleType())), T.StructField("b_iter", T.ArrayType(T.DoubleType())),
         T.StructField("c_iter", T.ArrayType(T.DoubleType())), T.StructField("change", T.ArrayType(T.DoubleType())),
     ])
+    ensure_importable(items.sparkSession)
     iterates = pin(start.mapInPandas(_m_step_kernel(thetas, steps, lr, normalise, c_cap, keys), schema))
     k = _pick_step(iterates, steps, epsilon, min(7, steps))
     updated = iterates.select(*keys, "item_id", F.col("a_iter")[k - 1].alias("a"),
@@ -330,6 +331,7 @@ def abilities(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list[
         T.StructField("theta_iter", T.ArrayType(T.DoubleType())),
         T.StructField("change", T.ArrayType(T.DoubleType())),
     ])
+    ensure_importable(answers.sparkSession)
     iterates = pin(bucketed.groupBy("_bucket").applyInPandas(
         lambda pdf: _ability_kernel(thetas, steps, lr, keys)(pdf.drop(columns=["_bucket"])), schema))
     k = _pick_step(iterates, steps, epsilon, min(7, steps))

@@ -38,7 +38,7 @@ from proficio.functions.columns import seeded_hash, seeded_normal
 from proficio.functions.joins import join_keys
 from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
-from proficio.session import pin
+from proficio.session import ensure_importable, pin
 
 LOG = logging.getLogger("proficio.neural")
 SEED = 7
@@ -480,6 +480,7 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
     training history.
     """
     spec = SPECS[kind]
+    ensure_importable(train.sparkSession)
     if spec.latent and mf_type not in MF_TYPES:
         raise ValueError(f"mf_type must be one of {MF_TYPES}")
     keys = keys or []
@@ -630,6 +631,7 @@ def predict(model: NeuralModel, pairs: DataFrame) -> DataFrame:
     out_schema = T.StructType([f for f in scored.schema.fields if f.name not in ("uvec", "ivec", "disc", "concepts")]
                               + [T.StructField("p", T.DoubleType())])
     kernel = _predict_kernel(spec, model.shapes(), model.shared, keys, model.width, model.mf_type)
+    ensure_importable(pairs.sparkSession)
     return scored.mapInPandas(kernel, out_schema)
 
 
@@ -715,6 +717,7 @@ def diagnosis(model: NeuralModel) -> DataFrame:
         return model.users.select(*keys, "user_id", F.posexplode("vec").alias("concept_id", "_v")).select(
             *keys, "user_id", F.col("concept_id").cast("int").alias("concept_id"),
             (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_v")))).alias("proficiency"))
+    ensure_importable(model.users.sparkSession)
     key_fields = [f for f in model.users.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("user_id", T.LongType()),
                                         T.StructField("concept_id", T.IntegerType()),

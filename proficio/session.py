@@ -60,3 +60,36 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make sure Python workers can import this package before a kernel runs on them.
+
+    Installed packages (or ``--py-files``) need nothing; otherwise, once per
+    application, the package is zipped on the driver and shipped with
+    ``addPyFile``.
+    """
+    import importlib.util
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    found = sc.parallelize([0], 1).map(lambda _: importlib.util.find_spec("proficio") is not None).collect()
+    if not all(found):
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="proficio-pkg-"), "proficio.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for root, _, files in os.walk(package):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
