@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from proficio.functions.columns import seeded_normal, seeded_uniform
 from proficio.functions.joins import join_keys
+from proficio.functions.small import over_rows, with_row_values
 from proficio.session import ensure_importable, pin, shuffle_partitions
 
 LOG = logging.getLogger("proficio.irt")
@@ -87,10 +88,9 @@ def _p_np(a, b, c, theta):
 def item_curves(items: DataFrame, grid: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Probability of a right answer for every item at every grid node."""
     keys = keys or []
-    # the grid has a fixed, small number of nodes
-    g = F.broadcast(grid.select("node", "theta"))
-    return items.crossJoin(g).select(*keys, "item_id", "node", "theta",
-                                     p3pl(F.col("a"), F.col("b"), F.col("c"), F.col("theta")).alias("p"))
+    # the grid has a fixed, small number of nodes, applied to each item as literals
+    return over_rows(items, grid, ["node", "theta"]).select(
+        *keys, "item_id", "node", "theta", p3pl(F.col("a"), F.col("b"), F.col("c"), F.col("theta")).alias("p"))
 
 
 def _with_items(answers: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,8 +106,9 @@ def likelihood(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list
     """
     keys = keys or []
     joined = _with_items(answers, items, keys)
-    # the grid has a fixed, small number of nodes; the product with it stays in generated code
-    expanded = joined.crossJoin(F.broadcast(grid.select("node", "theta")))
+    # the grid has a fixed, small number of nodes: each answer is expanded over its
+    # literal values inside generated code, with no join
+    expanded = over_rows(joined, grid, ["node", "theta"])
     p = p3pl(F.col("a"), F.col("b"), F.col("c"), F.col("theta"))
     # answers are 0 or 1, so only the log of the chosen outcome's probability is needed
     term = F.log(F.when(F.col("y") == 1, p).otherwise(F.lit(1.0) - p) + EPS)
@@ -376,7 +377,7 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
     items = pin(items)
     if prior is None:
         runs = answers.select(*keys).distinct()
-        prior = runs.crossJoin(F.broadcast(grid.select("node", "weight")))
+        prior = over_rows(runs, grid, ["node", "weight"])
     prior = pin(prior.select(*keys, "node", "weight"))
     for rnd in range(em_rounds):
         started = time.time()
@@ -412,7 +413,7 @@ def irt_predict(pairs: DataFrame, model: IRTModel) -> DataFrame:
     if keys:
         scored = scored.join(F.broadcast(mean_theta), keys, "left")
     else:
-        scored = scored.crossJoin(F.broadcast(mean_theta))
+        scored = with_row_values(scored, mean_theta)
     scored = scored.join(cold_items, [*keys, "item_id"], "left")
     cold = F.col("a").isNull() | F.col("theta").isNull()
     a = F.coalesce("a", "_a0")

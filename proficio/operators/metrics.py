@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proficio.functions.ordering import running_total
+from proficio.functions.small import with_row_values
 
 
 def _by_prediction(pred: DataFrame, by: list[str], y: str, p: str) -> DataFrame:
@@ -87,7 +88,7 @@ def dataset_stats(responses: DataFrame, item_concepts: DataFrame) -> DataFrame:
         F.count_distinct("concept_id").alias("n_concepts"), F.min("concept_id").cast("int").alias("min_concept"),
         F.max("concept_id").cast("int").alias("max_concept"),
     )
-    return r.crossJoin(q)
+    return with_row_values(r, q)
 
 
 def split_profile(splits: DataFrame, by: list[str] | None = None) -> DataFrame:

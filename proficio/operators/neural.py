@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from proficio.functions.columns import seeded_hash, seeded_normal
 from proficio.functions.joins import join_keys
+from proficio.functions.small import over_rows
 from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
 from proficio.session import ensure_importable, pin
@@ -667,10 +668,11 @@ def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_ty
     of the entity vector with the concept vector.  ``mf`` is the inner product; ``gmf`` and
     ``ncf1`` use a linear head ``head = {"w": [...], "b": float}``.
 
-    The concept table holds one row per concept, a small bounded table, so it is broadcast.
+    The concept table holds one row per concept of the model, a table bounded by the
+    model's width, so its vectors are applied to each entity as literals.
     """
-    c = F.broadcast(concepts.select("concept_id", F.col("vec").alias("_cvec")))
-    pairs = entities.select(id_col, F.col("vec").alias("_evec")).crossJoin(c)
+    c = concepts.select("concept_id", F.col("vec").alias("_cvec"))
+    pairs = over_rows(entities.select(id_col, F.col("vec").alias("_evec")), c, ["concept_id", "_cvec"])
     def dot(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proficio.functions.joins import join_keys
+from proficio.functions.small import with_row_values
 from proficio.operators.encode import dense_ids_first_seen
 
 # A list cell that parses: brackets around comma-separated integers, spaces allowed, maybe empty.
@@ -104,7 +105,7 @@ def q_to_lists(q: DataFrame, item: str = "item_id") -> DataFrame:
     """Sorted distinct concept list per item, and the model width: highest concept in use + 1."""
     lists = q.groupBy(item).agg(F.sort_array(F.collect_set(F.col("concept_id").cast("int"))).alias("concepts"))
     width = q.agg((F.max("concept_id") + 1).cast("int").alias("width"))
-    return lists.crossJoin(F.broadcast(width))
+    return with_row_values(lists, width)
 
 
 def q_to_wide(q: DataFrame, vocab: DataFrame, item: str = "item_id") -> DataFrame:
@@ -114,7 +115,7 @@ def q_to_wide(q: DataFrame, vocab: DataFrame, item: str = "item_id") -> DataFram
     """
     k = vocab.agg(F.count(F.lit(1)).cast("int").alias("_k"))
     lists = q.groupBy(item).agg(F.collect_set(F.col("concept_id").cast("int")).alias("_c"))
-    return lists.crossJoin(F.broadcast(k)).select(
+    return with_row_values(lists, k).select(
         item,
         F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
                     lambda i: F.when(F.array_contains("_c", i), F.lit(1.0)).otherwise(F.lit(0.0))).alias("flags"),
@@ -133,7 +134,7 @@ def attach_concepts(responses: DataFrame, lists: DataFrame, item: str = "item_id
     concepts get all zeros and are never dropped."""
     width = lists.agg(F.max("width").alias("_width"))
     with_lists = join_keys(responses, lists.select(item, "concepts"), [item], "left")
-    return with_lists.crossJoin(F.broadcast(width)).withColumn(
+    return with_row_values(with_lists, width).withColumn(
         "mask", concept_mask(F.col("concepts"), F.coalesce(F.col("_width"), F.lit(0)))).drop("concepts", "_width")
 
 

@@ -165,6 +165,7 @@ def irt_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded starting parameters of every answered problem, with the ability grid's prior weight range."""
     from pyspark.sql import functions as F
 
+    from proficio.functions.small import with_row_values
     from proficio.operators.irt import irt_grid
     from proficio.operators.irt import irt_init as init
     log = read_table(spark, data_dir, "answer_log").where(F.col("correct").isNotNull())
@@ -172,7 +173,7 @@ def irt_init(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = irt_grid(spark)
     g = grid.agg(F.count(F.lit(1)).alias("nodes"), F.min("theta").alias("theta_min"),
                  F.max("theta").alias("theta_max"), F.sum("weight").alias("weight_sum"))
-    return items.crossJoin(F.broadcast(g))
+    return with_row_values(items, g)
 
 
 def irt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
