@@ -351,6 +351,7 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
         u_pos = pd.Index(users["id"].to_numpy()) if len(users) else pd.Index([])
         i_pos = pd.Index(items["id"].to_numpy()) if len(items) else pd.Index([])
         used = np.zeros(len(items), dtype=np.int64)
+        user_used = np.zeros(len(users), dtype=np.int64)
         losses, batches = 0.0, 0
         if len(answers) and len(users) and len(items):
             rng = np.random.default_rng([seed, epoch, rnd, bucket, abs(hash(run_key)) % (2 ** 31)])
@@ -361,6 +362,7 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
             ui, ii, y = ui[ok], ii[ok], y[ok]
             order = rng.permutation(len(y))
             np.add.at(used, ii, 1)
+            np.add.at(user_used, ui, 1)
             for s in range(0, len(order), batch_size):
                 b = order[s:s + batch_size]
                 bu, bi, by = ui[b], ii[b], y[b]
@@ -386,7 +388,7 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
         frames = []
         key_cols = {k: key[j] for j, k in enumerate(keys)}
         if len(users):
-            frames.append(pd.DataFrame({**key_cols, "kind": "u", "id": users["id"].to_numpy(), "cnt": 0,
+            frames.append(pd.DataFrame({**key_cols, "kind": "u", "id": users["id"].to_numpy(), "cnt": user_used,
                                         "vec": list(U), "m": list(Um), "v": list(Uv), "t": Ut,
                                         "disc": np.nan, "dm": np.nan, "dv": np.nan, "loss": np.nan}))
         touched = used > 0
@@ -451,6 +453,33 @@ def _merge_items(out: DataFrame, keys: list[str], old: DataFrame) -> DataFrame:
                          (F.col("_disc0") + F.col("_ddisc")).alias("disc"), "m", "v", "t", "dm", "dv")
 
 
+def _merge_users(new_users: DataFrame, keys: list[str], old: DataFrame, hot: DataFrame | None,
+                 n_hot: int) -> DataFrame:
+    """New learner rows.  A learner trained in one bucket takes that bucket's values; a hot
+    learner, whose rows were cut across several buckets, gets the old values plus the sum
+    of every bucket's change, with count-weighted Adam moments, as items do."""
+    if hot is None or n_hot == 0:
+        return new_users.select(*keys, "user_id", "vec", "m", "v", "t")
+    ids = [*keys, "user_id"]
+    single = join_keys(new_users, hot, ids, "left_anti", n_keys=n_hot)
+    pieces = join_keys(new_users, hot, ids, "left_semi", n_keys=n_hot)
+    base = join_keys(old.select(*ids, F.col("vec").alias("_vec0"), F.col("m").alias("_m0"),
+                                F.col("v").alias("_v0")), hot, ids, "left_semi", n_keys=n_hot)
+    merged = pieces.join(base, ids).withColumn(
+        "_dvec", F.zip_with("vec", "_vec0", lambda p, q: p - q)
+    ).groupBy(*ids).agg(
+        F.sum("cnt").cast("double").alias("_w"), _sum_arrays("_dvec").alias("_dvec"),
+        _weighted_arrays("m").alias("_m"), _weighted_arrays("v").alias("_v"), F.max("t").alias("t"),
+        F.first("_vec0").alias("_vec0"), F.first("_m0").alias("_m0"), F.first("_v0").alias("_v0"))
+
+    def mean(c, fallback):
+        return F.when(F.col("_w") > 0, F.transform(c, lambda x: x / F.col("_w"))).otherwise(F.col(fallback))
+
+    merged = merged.select(*ids, F.zip_with("_vec0", "_dvec", lambda p, q: p + q).alias("vec"),
+                           mean(F.col("_m"), "_m0").alias("m"), mean(F.col("_v"), "_v0").alias("v"), "t")
+    return single.select(*ids, "vec", "m", "v", "t").unionByName(merged)
+
+
 def _merge_shared(out: DataFrame, keys: list[str], shared: dict, n_params: int) -> dict:
     rows = out.where(F.col("kind") == "s").groupBy(*keys, "id").agg(
         F.sum("cnt").cast("double").alias("_w"), _weighted_arrays("vec").alias("_vec"), F.max("t").alias("t"))
@@ -468,6 +497,18 @@ def _merge_shared(out: DataFrame, keys: list[str], shared: dict, n_params: int)
     return new
 
 
+def _user_buckets(users: DataFrame, keys: list[str], hot: DataFrame, n_hot: int, home: F.Column,
+                  n_buckets: int) -> DataFrame:
+    """Learner parameter rows with the bucket they train in; a hot learner's row is sent to
+    each bucket that holds one of its pieces."""
+    if not n_hot:
+        return users.withColumn("_bucket", home.cast("int"))
+    with_pieces = join_keys(users, hot, [*keys, "user_id"], "left", n_keys=n_hot)
+    buckets = F.array_distinct(F.transform(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1),
+                                           lambda i: F.pmod(home + i, F.lit(n_buckets)).cast("int")))
+    return with_pieces.withColumn("_bucket", F.explode(buckets)).drop("_pieces")
+
+
 def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list[str] | None = None,
         monitor: DataFrame | None = None, n_concepts: int | None = None, epochs: int = 3, lr: float = 0.01,
         batch_size: int = 32, dropout: float = 0.5, dim: int = 20, mf_type: str = "gmf",
@@ -512,10 +553,26 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
         buckets = max(1, math.ceil(per_run / rows_per_bucket))
     n_buckets = buckets
     rounds = max(1, rounds_per_epoch if rounds_per_epoch is not None else (2 if n_buckets > 1 else 1))
-    bucketed = answers.withColumn("_bucket", F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets)).cast("int")) \
-        .withColumn("_slice", F.pmod(seeded_hash(seed, "slice", *keys, "user_id", "item_id"), F.lit(rounds)))
+    # a learner with more than rows_per_bucket rows is cut into that many pieces, placed
+    # in consecutive buckets, so no learner puts more than a bucket's rows into one task;
+    # the counts are partial-aggregated, so the hot learner's own count is split too
+    hot = answers.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > rows_per_bucket) \
+        .select(*keys, "user_id", F.least(F.ceil(F.col("_rows") / rows_per_bucket), F.lit(n_buckets))
+                .cast("int").alias("_pieces"))
+    hot = hot.cache()
+    n_hot = hot.count()
+    home = F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets))
+    if n_hot:
+        with_pieces = join_keys(answers, hot, [*keys, "user_id"], "left", n_keys=n_hot)
+        piece = F.pmod(seeded_hash(seed, "piece", *keys, "user_id", "item_id"), F.coalesce("_pieces", F.lit(1)))
+        with_bucket = with_pieces.withColumn("_bucket", F.pmod(home + piece, F.lit(n_buckets)).cast("int")) \
+            .drop("_pieces")
+    else:
+        with_bucket = answers.withColumn("_bucket", home.cast("int"))
+    bucketed = with_bucket.withColumn(
+        "_slice", F.pmod(seeded_hash(seed, "slice", *keys, "user_id", "item_id"), F.lit(rounds)))
     bucketed = pin(bucketed.repartition(*keys, "_bucket"))
-    user_bucket = F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets)).cast("int")
     key_fields = [f for f in answers.schema.fields if f.name in keys]
     schema = _out_schema(key_fields)
     model = NeuralModel(kind, keys, width, dim, mf_type, users, items, lists, shared, sd, seed)
@@ -528,7 +585,8 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
             item_rows = join_keys(item_rows, lists.select("item_id", "concepts"), ["item_id"], "left")
             item_rows = item_rows.select(*keys, "_bucket", F.lit("i").alias("kind"), F.col("item_id").alias("id"),
                                          "vec", "m", "v", "t", "disc", "dm", "dv", "concepts")
-            user_rows = model.users.select(*keys, user_bucket.alias("_bucket"), F.lit("u").alias("kind"),
+            user_rows = _user_buckets(model.users, keys, hot, n_hot, home, n_buckets).select(
+                                           *keys, "_bucket", F.lit("u").alias("kind"),
                                            F.col("user_id").alias("id"), "vec", "m", "v", "t",
                                            F.lit(None).cast("double").alias("disc"),
                                            F.lit(None).cast("double").alias("dm"),
@@ -550,8 +608,9 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
             out.where(F.col("kind") == "l").count()
             LOG.info("%s epoch %d round %d: kernels %.1f s", kind, epoch, rnd, time.time() - started)
             started = time.time()
-            new_users = out.where(F.col("kind") == "u").select(
-                *keys, F.col("id").alias("user_id"), "vec", "m", "v", "t")
+            new_users = _merge_users(out.where(F.col("kind") == "u").select(
+                *keys, F.col("id").alias("user_id"), "cnt", "vec", "m", "v", "t"), keys, model.users,
+                hot if n_hot else None, n_hot)
             merged = _merge_items(out, keys, model.items)
             untouched = model.items.join(merged.select(*keys, "item_id"), [*keys, "item_id"], "left_anti")
             model.users = pin(new_users)
