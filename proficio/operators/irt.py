@@ -4,14 +4,16 @@ p = c + (1 - c) / (1 + exp(-D a (theta - b))), D = 1.702.
 
 Abilities live on a grid of nodes with prior weights.  Every table carries a
 run key (``keys``, e.g. ``["fold_n"]``) so that all folds of a
-cross-validation are fitted by the same jobs.  The E-step is plain Spark:
-the per-answer log-likelihood at every node is expanded after the join and
-summed per (learner, node) with partial aggregation, posteriors are
-normalised in log space, and expected counts are summed per (item, node).
-The M-step and the ability search run Arrow-batched NumPy kernels: the
-M-step over item rows (one row per item, arrays over nodes) and the ability
-search over learner buckets.  Only the grid, a handful of per-step maxima
-and row counts reach the driver.
+cross-validation are fitted by the same jobs.  In the E-step an
+Arrow-batched kernel sums each batch's log-likelihoods per learner at every
+node, Spark sums those partial rows per (learner, node) with partial
+aggregation, posteriors are normalised in log space, and expected counts are
+summed per (item, node).
+The M-step runs an Arrow-batched NumPy kernel over item rows (one row per
+item, arrays over nodes).  The ability search is plain Spark again: each
+ascent step is a join with the current abilities and a per-learner sum with
+partial aggregation.  Only the grid, a handful of per-step maxima and row
+counts reach the driver.
 """
 
 from __future__ import annotations
@@ -97,22 +99,53 @@ def _with_items(answers: DataFrame, items: DataFrame, keys: list[str]) -> DataFr
     return join_keys(answers, items.select(*keys, "item_id", "a", "b", "c"), [*keys, "item_id"], "inner")
 
 
+def _likelihood_kernel(thetas: np.ndarray, keys: list[str]):
+    """Partial log-likelihood sums of one Arrow batch: one row per learner in the batch,
+    with an array over all grid nodes.  Answers clustered by learner keep this near one
+    row per learner and partition."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes, uniq = pd.factorize(pd.MultiIndex.from_frame(pdf[[*keys, "user_id"]]))
+            a = pdf["a"].to_numpy(dtype=float)[:, None]
+            b = pdf["b"].to_numpy(dtype=float)[:, None]
+            c = pdf["c"].to_numpy(dtype=float)[:, None]
+            y = pdf["y"].to_numpy(dtype=float)[:, None]
+            p = _p_np(a, b, c, thetas[None, :])
+            term = np.nan_to_num(np.log(np.where(y == 1, p, 1.0 - p) + EPS), nan=0.0)
+            sums = np.zeros((len(uniq), len(thetas)))
+            np.add.at(sums, codes, term)
+            out = uniq.to_frame(index=False)
+            out.columns = [*keys, "user_id"]
+            out["ll"] = list(sums)
+            yield out
+    return run
+
+
 def likelihood(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``ll`` per (learner, node): sum over the learner's answers of
     y ln(p + eps) + (1 - y) ln(1 - p + eps).  Unanswered items contribute nothing.
 
-    The node dimension is expanded after the join inside the scan and summed
-    with partial aggregation, so only (learner, node) sums are shuffled.
+    After the join with the item parameters, an Arrow-batched kernel evaluates every
+    answer at every grid node and sums within the batch per learner (a map-side
+    combine); Spark then sums the partial rows per (learner, node) with partial
+    aggregation, so a learner spread over many partitions is summed across many tasks.
     """
     keys = keys or []
-    joined = _with_items(answers, items, keys)
-    # the grid has a fixed, small number of nodes: each answer is expanded over its
-    # literal values inside generated code, with no join
-    expanded = over_rows(joined, grid, ["node", "theta"])
-    p = p3pl(F.col("a"), F.col("b"), F.col("c"), F.col("theta"))
-    # answers are 0 or 1, so only the log of the chosen outcome's probability is needed
-    term = F.log(F.when(F.col("y") == 1, p).otherwise(F.lit(1.0) - p) + EPS)
-    return expanded.groupBy(*keys, "user_id", "node").agg(F.sum(term).alias("ll"))
+    ids = [*keys, "user_id"]
+    spark = answers.sparkSession
+    nodes = sorted(grid.select("node", "theta").collect(), key=lambda r: r.node)  # a small fixed table
+    thetas = np.array([r.theta for r in nodes], dtype=float)
+    node_ids = F.array(*[F.lit(int(r.node)) for r in nodes])
+    joined = _with_items(answers.select(*ids, "item_id", "y"), items, keys)
+    fields = {f.name: f for f in answers.schema.fields}
+    schema = T.StructType([fields[k] for k in ids] + [T.StructField("ll", T.ArrayType(T.DoubleType()))])
+    ensure_importable(spark)
+    partial = joined.select(*ids, "y", "a", "b", "c").mapInPandas(_likelihood_kernel(thetas, keys), schema)
+    per_node = partial.select(*ids, F.posexplode("ll").alias("_pos", "_ll"))
+    return per_node.groupBy(*ids, F.element_at(node_ids, F.col("_pos") + 1).alias("node")) \
+        .agg(F.sum("_ll").alias("ll"))
 
 
 def posterior(ll: DataFrame, prior: DataFrame, keys: list[str] | None = None,
@@ -277,66 +310,48 @@ def update_items(items: DataFrame, counts: DataFrame, grid: DataFrame, keys: lis
 
 # ---------------------------------------------------------------- abilities
 
-def _ability_kernel(thetas: np.ndarray, steps: int, lr: float, keys: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf[[*keys, "user_id"]]
-        codes, uniq = pd.factorize(pd.MultiIndex.from_frame(ids))
-        n_users = len(uniq)
-        y = pdf["y"].to_numpy(dtype=float)
-        a = pdf["a"].to_numpy(dtype=float)
-        b = pdf["b"].to_numpy(dtype=float)
-        c = pdf["c"].to_numpy(dtype=float)
-        ll = np.zeros((n_users, len(thetas)))
-        for g, t in enumerate(thetas):
-            p = _p_np(a, b, c, t)
-            ll[:, g] = np.bincount(codes, y * np.log(p + EPS) + (1 - y) * np.log(1 - p + EPS), minlength=n_users)
-        theta = thetas[np.argmax(ll, axis=1)]
-        it, ch = [theta.copy()], []
-        for _ in range(steps):
-            p = _p_np(a, b, c, theta[codes])
-            grad = np.bincount(codes, D * a * (y - p) * (p - c) / p / (1.0 - c + EPS), minlength=n_users)
-            new = theta + lr * grad
-            ch.append(np.abs(new - theta))
-            theta = new
-            it.append(theta.copy())
-        out = uniq.to_frame(index=False)
-        out.columns = [*keys, "user_id"]
-        out["theta_iter"] = list(np.stack(it, axis=1))
-        out["change"] = list(np.stack(ch, axis=1))
-        return out
-    return run
-
-
 def abilities(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list[str] | None = None,
-              steps: int = 10, lr: float = 0.001, epsilon: float = 1e-3, buckets: int | None = None,
-              rows_per_bucket: int = 500_000) -> DataFrame:
+              steps: int = 10, lr: float = 0.001, epsilon: float = 1e-3, min_step: int = 7) -> DataFrame:
     """Each learner's ability: start at the grid node of highest likelihood (no prior;
     ties to the lower node), then up to ``steps`` gradient-ascent steps.  All learners
-    stop together from step 7 on once the largest change in a step is below ``epsilon``.
-
-    Learners are hashed into buckets of about ``rows_per_bucket`` answers; one
-    Arrow-batched kernel call handles a bucket.  A learner's answers are bounded by the
-    number of items, so no bucket is unbounded.
+    stop together from step ``min_step`` on once the largest change in a step is below
+    ``epsilon``.
+
+    The start comes from the distributed likelihood; each step joins the answers with the
+    current abilities (broadcast only when the learner count is within the checked
+    limit) and sums every learner's gradient with partial aggregation, so a learner who
+    holds a third of all answers is summed across many tasks.  Each step is
+    checkpointed, so the loop keeps a one-step lineage.
     """
     keys = keys or []
+    ids = [*keys, "user_id"]
     thetas, _ = grid_values(grid)
-    joined = _with_items(answers.select(*keys, "user_id", "item_id", "y"), items, keys)
-    if buckets is None:
-        # enough buckets for parallelism, and more as the data grows so each fits in memory
-        buckets = max(shuffle_partitions(answers.sparkSession) * 4, math.ceil(answers.count() / rows_per_bucket))
-    n_buckets = buckets
-    bucketed = joined.withColumn("_bucket", F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets)))
-    key_fields = [f for f in answers.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("theta_iter", T.ArrayType(T.DoubleType())),
-        T.StructField("change", T.ArrayType(T.DoubleType())),
-    ])
-    ensure_importable(answers.sparkSession)
-    iterates = pin(bucketed.groupBy("_bucket").applyInPandas(
-        lambda pdf: _ability_kernel(thetas, steps, lr, keys)(pdf.drop(columns=["_bucket"])), schema))
-    k = _pick_step(iterates, steps, epsilon, min(7, steps))
-    return iterates.select(*keys, "user_id", F.col("theta_iter")[k].alias("theta"))
+    node_theta = F.array(*[F.lit(float(t)) for t in thetas])
+    started = time.time()
+    ll = likelihood(answers, items, grid, keys)
+    best = ll.groupBy(*ids).agg(F.max(F.struct(F.col("ll"), (-F.col("node")).alias("_neg"))).alias("_best"))
+    theta = pin(best.select(*ids, F.element_at(node_theta, (F.lit(1) - F.col("_best._neg")).cast("int"))
+                            .alias("theta")))
+    n_users = theta.count()
+    joined = pin(_with_items(answers.select(*keys, "user_id", "item_id", F.col("y").cast("double").alias("y")),
+                             items, keys))
+    a, b, c, y = F.col("a"), F.col("b"), F.col("c"), F.col("y")
+    LOG.info("abilities: start nodes and answer table %.1f s", time.time() - started)
+    for step in range(1, steps + 1):
+        started = time.time()
+        current = join_keys(joined, theta.select(*ids, "theta"), ids, "inner", n_keys=n_users)
+        p = p3pl(a, b, c, F.col("theta"))
+        term = F.lit(D) * a * (y - p) * (p - c) / p / (F.lit(1.0) - c + EPS)
+        theta = pin(current.groupBy(*ids).agg(F.max("theta").alias("_t"), F.sum(term).alias("_g")).select(
+            *ids, (F.col("_t") + F.lit(lr) * F.col("_g")).alias("theta"),
+            F.abs(F.lit(lr) * F.col("_g")).alias("_change")))
+        if step >= min(min_step, steps):
+            largest = theta.agg(F.max("_change")).first()[0]
+            if largest is not None and largest < epsilon:
+                LOG.info("abilities: step %d %.1f s, converged", step, time.time() - started)
+                break
+        LOG.info("abilities: step %d %.1f s", step, time.time() - started)
+    return theta.select(*ids, "theta")
 
 
 # ---------------------------------------------------------------- fit and predict
@@ -365,7 +380,11 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
     """
     keys = keys or []
     spark = train.sparkSession
-    answers = pin(train.select(*keys, "user_id", "item_id", F.col("y").cast("int").alias("y")))
+    # clustered by learner so each likelihood batch holds few learners; range bounds
+    # include the item, so a learner with a third of all answers spans many partitions
+    order = [*keys, "user_id", "item_id"]
+    answers = pin(train.select(*keys, "user_id", "item_id", F.col("y").cast("int").alias("y"))
+                  .repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order))
     grid = grid if grid is not None else irt_grid(spark, nodes, seed=seed)
     fresh = irt_init(answers, keys, seed)
     if init is not None:

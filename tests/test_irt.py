@@ -85,3 +85,50 @@ def test_fit_recovers_planted_signal_and_reloads(spark, tmp_path):
     cold = irt.irt_predict(spark.createDataFrame([(0, 999, 999)], "fold_n int, user_id long, item_id long"), model)
     row = cold.first()
     assert row.is_cold and 0.0 < row.p < 1.0
+
+
+def _abilities_by_hand(rows, items, thetas, steps, lr, epsilon, min_step):
+    """Dense NumPy form of the ability rule: best grid node (ties to the lower node), then
+    gradient-ascent steps that stop for everyone once a step's largest change is small."""
+    users = sorted({u for u, _, _ in rows})
+    def p_of(a, b, c, t):
+        return c + (1 - c) / (1 + np.exp(-1.702 * a * (t - b)))
+    theta = {}
+    for u in users:
+        mine = [(items[j], y) for uu, j, y in rows if uu == u]
+        ll = [sum(math.log((p_of(*abc, t) if y == 1 else 1 - p_of(*abc, t)) + 1e-9) for abc, y in mine)
+              for t in thetas]
+        theta[u] = thetas[int(np.argmax(ll))]
+    for step in range(1, steps + 1):
+        new = {}
+        for u in users:
+            g = 0.0
+            for uu, j, y in rows:
+                if uu == u:
+                    a, b, c = items[j]
+                    p = p_of(a, b, c, theta[u])
+                    g += 1.702 * a * (y - p) * (p - c) / p / (1 - c + 1e-9)
+            new[u] = theta[u] + lr * g
+        largest = max(abs(new[u] - theta[u]) for u in users)
+        theta = new
+        if step >= min_step and largest < epsilon:
+            break
+    return theta
+
+
+@pytest.mark.parametrize("epsilon", [1e-3, 1e-9])
+def test_abilities_match_dense_rule_with_hot_learner(spark, epsilon):
+    rng = np.random.default_rng(11)
+    items = {j: (float(rng.uniform(0.5, 2.0)), float(rng.normal()), float(rng.uniform(0, 0.25))) for j in range(12)}
+    rows = [(u, j, int(rng.random() < 0.5)) for u in range(1, 9) for j in range(12) if rng.random() < 0.7]
+    # learner 0 answers every item five times (repeated rows), a third of all rows or more
+    rows += [(0, j, int(rng.random() < 0.7)) for _ in range(5) for j in range(12)]
+    thetas = sorted(float(t) for t in rng.uniform(-4, 4, size=15))
+    answers = spark.createDataFrame(rows, "user_id long, item_id long, y int")
+    item_df = spark.createDataFrame([(j, *abc) for j, abc in items.items()], "item_id long, a double, b double, c double")
+    got = {r.user_id: r.theta for r in irt.abilities(answers, item_df, _grid(spark, thetas), steps=10,
+                                                      lr=0.05, epsilon=epsilon).collect()}
+    want = _abilities_by_hand(rows, items, thetas, 10, 0.05, epsilon, 7)
+    assert set(got) == set(want)
+    for u in want:
+        assert got[u] == pytest.approx(want[u], abs=1e-9)
