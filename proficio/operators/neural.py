@@ -246,6 +246,25 @@ def _aggregate_rows(idx, grad):
     return uniq, g
 
 
+def _adam_in_place(p, m, v, g, step, scale, tmp):
+    """Adam step on a whole shared array without temporaries:
+    p -= step * m / (sqrt(v) / scale + eps) after the moment updates, where
+    ``step`` is lr over the first bias correction and ``scale`` the square root of the second."""
+    m *= BETA1
+    np.multiply(g, 1 - BETA1, out=tmp)
+    m += tmp
+    v *= BETA2
+    np.multiply(g, g, out=tmp)
+    tmp *= 1 - BETA2
+    v += tmp
+    np.sqrt(v, out=tmp)
+    tmp /= scale
+    tmp += ADAM_EPS
+    np.divide(m, tmp, out=tmp)
+    tmp *= step
+    p -= tmp
+
+
 def _adam_apply(vec, m, v, steps, uniq, g, lr):
     """Adam step on the rows ``uniq`` whose step counts (already advanced) are ``steps``."""
     m[uniq] = BETA1 * m[uniq] + (1 - BETA1) * g
@@ -350,6 +369,7 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
                     masks[r, np.asarray(cs, dtype=int)] = 1.0
         u_pos = pd.Index(users["id"].to_numpy()) if len(users) else pd.Index([])
         i_pos = pd.Index(items["id"].to_numpy()) if len(items) else pd.Index([])
+        buffers = {name: np.empty_like(arr) for name, arr in P.items()}
         used = np.zeros(len(items), dtype=np.int64)
         user_used = np.zeros(len(users), dtype=np.int64)
         losses, batches = 0.0, 0
@@ -371,12 +391,9 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
                 batches += 1
                 G, dU, dV, dd = backward(spec, P, U[bu], V[bi], disc[bi], masks[bi], by, logit, cache, mf_type)
                 t_shared += 1
+                step, scale = lr / (1 - BETA1 ** t_shared), math.sqrt(1 - BETA2 ** t_shared)
                 for name in P:
-                    g = G[name]
-                    Pm[name] = BETA1 * Pm[name] + (1 - BETA1) * g
-                    Pv[name] = BETA2 * Pv[name] + (1 - BETA2) * g * g
-                    P[name] -= lr * (Pm[name] / (1 - BETA1 ** t_shared)) / (
-                        np.sqrt(Pv[name] / (1 - BETA2 ** t_shared)) + ADAM_EPS)
+                    _adam_in_place(P[name], Pm[name], Pv[name], G[name], step, scale, buffers[name])
                 uq, gu = _aggregate_rows(bu, dU)
                 Ut[uq] += 1
                 _adam_apply(U, Um, Uv, Ut[uq], uq, gu, lr)

@@ -24,6 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     # model kernels run one per core: keep each Python worker's linear algebra single-threaded
     for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
         builder = builder.config(f"spark.executorEnv.{var}", "1")
+    # kernels allocate and free megabyte-sized arrays every step; keep such blocks in the
+    # worker's heap instead of mapping and faulting in fresh pages each time
+    builder = builder.config("spark.executorEnv.MALLOC_MMAP_THRESHOLD_", str(64 << 20)) \
+        .config("spark.executorEnv.MALLOC_TRIM_THRESHOLD_", str(256 << 20))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
