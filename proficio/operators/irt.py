@@ -174,13 +174,58 @@ def population(post: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return sums.select(*keys, "node", (F.col("_w") / total).alias("weight"))
 
 
+def _counts_kernel(keys: list[str]):
+    """Partial expected counts of one Arrow batch: per item in the batch, arrays over the
+    nodes of the summed posterior weights of right answers (``r``) and of all answers (``s``).
+    Answers clustered by item keep this near one row per item and partition."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes, uniq = pd.factorize(pd.MultiIndex.from_frame(pdf[[*keys, "item_id"]]))
+            w = np.stack(pdf["_w"].to_numpy())
+            y = np.nan_to_num(pdf["y"].to_numpy(dtype=float))[:, None]
+            r = np.zeros((len(uniq), w.shape[1]))
+            total = np.zeros((len(uniq), w.shape[1]))
+            np.add.at(r, codes, w * y)
+            np.add.at(total, codes, w)
+            out = uniq.to_frame(index=False)
+            out.columns = [*keys, "item_id"]
+            out["nodes"] = [pdf["_nodes"].iloc[0]] * len(uniq)
+            out["r"] = list(r)
+            out["s"] = list(total)
+            yield out
+    return run
+
+
 def expected_counts(answers: DataFrame, post: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Expected right answers ``r`` and attempts ``s`` per (item, node) from the posteriors
-    of the learners who answered the item."""
+    of the learners who answered the item.
+
+    Each learner's posterior becomes one row with an array over the nodes (every
+    learner has a weight at every node), joined to the answers; an Arrow-batched
+    kernel sums each batch per item (a map-side combine, best with answers clustered
+    by item), and Spark sums the partial rows per (item, node) with partial aggregation.
+    """
     keys = keys or []
-    joined = answers.select(*keys, "user_id", "item_id", "y").join(post, [*keys, "user_id"])
-    return joined.groupBy(*keys, "item_id", "node").agg(
-        F.sum(F.col("w") * F.col("y")).alias("r"), F.sum("w").alias("s"))
+    ids = [*keys, "user_id"]
+    spark = answers.sparkSession
+    per_user = post.groupBy(*ids).agg(F.sort_array(F.collect_list(F.struct("node", "w"))).alias("_c")) \
+        .select(*ids, F.col("_c.node").alias("_nodes"), F.col("_c.w").alias("_w"))
+    n_nodes = post.select("node").distinct().count()
+    # posterior rows are arrays over the nodes: broadcast them only within a byte budget
+    limit = max(1, (200 << 20) // (12 * n_nodes + 64))
+    joined = join_keys(answers.select(*ids, "item_id", "y"), per_user, ids, "inner", limit=limit)
+    fields = {f.name: f for f in answers.schema.fields}
+    schema = T.StructType([fields[k] for k in [*keys, "item_id"]] + [
+        T.StructField("nodes", T.ArrayType(T.IntegerType())), T.StructField("r", T.ArrayType(T.DoubleType())),
+        T.StructField("s", T.ArrayType(T.DoubleType()))])
+    ensure_importable(spark)
+    partial = joined.select(*keys, "item_id", "y", F.col("_nodes").cast("array<int>").alias("_nodes"), "_w") \
+        .mapInPandas(_counts_kernel(keys), schema)
+    per_node = partial.select(*keys, "item_id", F.inline(F.arrays_zip(
+        F.col("nodes").alias("node"), F.col("r").alias("_r"), F.col("s").alias("_s"))))
+    return per_node.groupBy(*keys, "item_id", "node").agg(F.sum("_r").alias("r"), F.sum("_s").alias("s"))
 
 
 # ---------------------------------------------------------------- M-step
@@ -385,6 +430,10 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
     order = [*keys, "user_id", "item_id"]
     answers = pin(train.select(*keys, "user_id", "item_id", F.col("y").cast("int").alias("y"))
                   .repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order))
+    # a second copy clustered by item for the expected counts, cut across partitions the same way
+    by_item_order = [*keys, "item_id", "user_id"]
+    by_item = pin(answers.repartitionByRange(shuffle_partitions(spark), *by_item_order)
+                  .sortWithinPartitions(*by_item_order))
     grid = grid if grid is not None else irt_grid(spark, nodes, seed=seed)
     fresh = irt_init(answers, keys, seed)
     if init is not None:
@@ -404,7 +453,7 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
         post = pin(posterior(ll, prior, keys, keys))
         LOG.info("EM round %d: E-step %.1f s", rnd, time.time() - started)
         started = time.time()
-        counts = expected_counts(answers, post, keys)
+        counts = expected_counts(by_item, post, keys)
         # the M-step checkpoints its iterates, so the new tables need no checkpoint of their own
         items = update_items(items, counts, grid, keys, m_steps, lr, epsilon)
         prior = population(post, keys)
