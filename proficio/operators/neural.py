@@ -653,6 +653,8 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
                                       loss=(loss_sum.get(rk, 0.0) / batch_count[rk]) if batch_count.get(rk) else None,
                                       acc=m["acc"] if m else None, auc=m["auc"] if m else None,
                                       mae=m["mae"] if m else None, rmse=m["rmse"] if m else None))
+    # the learner tables are checkpointed every round, so nothing still reads the hot list
+    hot.unpersist()
     return model
 
 
