@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage by checkpointing there, and streaming
     sinks keep their tables below it.  The folder must be visible to every
-    executor, so no local fallback is taken here.
+    executor.  Only a session whose master is ``local`` may do without the
+    setting; it gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="proficio-checkpoints-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     sc.setCheckpointDir(configured)
@@ -78,7 +82,6 @@ def ensure_importable(spark: SparkSession) -> None:
     """
     import importlib.util
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
