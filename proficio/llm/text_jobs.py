@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proficio.llm import decontaminate, line_templates, mixing, quality, simhash
+from proficio.llm import credentials, decontaminate, line_templates, mixing, quality, simhash, warc
+from proficio.session import scratch_folder
 
 # Documents that score lower are not worth training on.
 KEEP_SCORE = 0.3
@@ -62,3 +63,24 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(ids.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives in the shared scratch folder and read back by the index."""
+    folder = scratch_folder(spark, "warc")
+    index = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(index, folder, with_payload=False).drop("payload")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a checksum of those that show by themselves, and all spans."""
+    found = credentials.find_credentials(_table(spark, data_dir, "documents"))
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(list(credentials.BASE_KINDS)))
+    return found.select("doc_id", *map(count, credentials.BASE_KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
