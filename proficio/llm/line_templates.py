@@ -14,23 +14,32 @@ aggregate over its hash, and no two lines are ever compared.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-_STRETCHES = 4
+from proficio.session import ensure_importable, pin
 
+_STRETCHES = 4
+_DIGIT = re.compile(rb"[0-9]")
 
-def line_paths(line: Column, leading: int = 3) -> Column:
-    """The hashes of a line's tree paths, one for each stretch of tokens that may vary."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(line)
-    tokens = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
-    n = F.size(tokens)
-    rest = F.greatest(n - leading, F.lit(0))
 
-    def path(i: int) -> Column:
-        lo, hi = (F.floor(rest * k / _STRETCHES).cast("int") + F.least(n, F.lit(leading)) for k in (i, i + 1))
-        return F.xxhash64(n, F.lit(i), F.slice(tokens, F.lit(1), lo), F.slice(tokens, hi + 1, n))
-    return F.array(*[path(i) for i in range(_STRETCHES)])
+def line_paths(line: bytes, min_tokens: int = 5, leading: int = 3) -> list[int | None]:
+    """Hashes of a line's tree paths, one for each stretch of tokens that may vary; nulls for a short line."""
+    tokens = line.split()
+    n = len(tokens)
+    if n < min_tokens:
+        return [None] * _STRETCHES
+    if _DIGIT.search(line):
+        tokens = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
+    start = min(leading, n)
+    cuts = [start + (n - start) * i // _STRETCHES for i in range(_STRETCHES + 1)]
+    return [xxhash.xxh64_intdigest(b"%d %d %b\n%b" % (n, i, b" ".join(tokens[:lo]), b" ".join(tokens[hi:])))
+            for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def _long_enough(line: Column, min_tokens: int) -> Column:
@@ -41,19 +50,28 @@ def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the positions of lines whose template an earlier document holds: ``(id, digest, repeated)``.
 
-    ``digest`` is a hash of the text; rows with the same id and text are the
-    same document.  "Earlier" is by id, then digest, ids that are null first.
+    ``digest`` is a hash of the text.  "Earlier" is by id; rows with the same id
+    are one document, and so are all rows without an id, which come first.
     Lines under ``min_tokens`` tokens recur by chance and are left alone.
     Documents without repeated lines give no row.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"),
-                        F.posexplode(F.split(text_col, "\n")).alias("at", "line")).where(_long_enough(F.col("line"), min_tokens))
-    leaves = lines.select("id", "digest", "at", F.explode(line_paths(F.col("line"), leading)).alias("path"))
-    doc = F.struct("id", "digest")
-    recurring = leaves.groupBy("path").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where(
-        "NOT first <=> last").select("path", "first")
-    later = leaves.join(recurring, "path").where(~doc.eqNullSafe(F.col("first")))
-    return later.groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
+    ensure_importable(docs.sparkSession)
+
+    @arrow_udf("array<long>")
+    def paths(texts: pa.Array) -> pa.Array:
+        found = [None if t is None else [p for line in t.encode("utf-8", "replace").split(b"\n") for p in line_paths(line, min_tokens, leading)]
+                 for t in texts.to_pylist()]
+        signed = [None if f is None else [p if p is None or p < 1 << 63 else p - (1 << 64) for p in f] for f in found]
+        return pa.array(signed, pa.list_(pa.int64()))
+
+    # all paths of a text in one narrow row, so that the texts are parsed once
+    parsed = pin(docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
+                             F.xxhash64(text_col).alias("digest"), paths(text_col).alias("paths")))
+    leaves = parsed.select("id", "digest", F.posexplode("paths").alias("at", "path")).where("path IS NOT NULL")
+    recurring = leaves.groupBy("path").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        "first <> last").select("path", "first")
+    later = leaves.join(recurring, "path").where("id <> first")
+    return later.groupBy("id", "digest").agg(F.collect_set(F.floor(F.col("at") / _STRETCHES).cast("int")).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
@@ -69,7 +87,7 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
         F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeated").alias("_repeated"))
     # split once, below the join: an expression inside a lambda would be split again for every line
     rows = docs.withColumns({"_text_digest": F.xxhash64(text_col), "_lines": F.split(text_col, "\n")}).drop(text_col)
-    joined = rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest")), "left")
+    joined = rows.join(found, (F.coalesce(F.col(id_col), F.lit(-1 << 63)) == F.col("_id")) & (F.col("_text_digest") == F.col("_digest")), "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_repeated"), lambda i: F.get("_lines", i))
     rest = F.when(F.exists(kept, lambda line: _long_enough(line, min_tokens)), F.array_join(kept, "\n")).otherwise("")
     result = {
