@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proficio.llm import credentials, decontaminate, line_templates, mixing, quality, simhash, warc
+from proficio.llm import (credentials, decontaminate, licenses, line_templates, mixing, quality, simhash, token_edits,
+                          vector_search, warc)
 from proficio.session import scratch_folder
 
 # Documents that score lower are not worth training on.
@@ -84,3 +85,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(list(credentials.BASE_KINDS)))
     return found.select("doc_id", *map(count, credentials.BASE_KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document before and after long numbers (cards, phones, accounts) are masked."""
+    return token_edits.count_tokens(_table(spark, data_dir, "documents"), r"[0-9]{7,}", "<number>")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of each hundredth embedding with all others, in whole 1024ths."""
+    found = _table(spark, data_dir, "embeddings").select(F.col("vec_id").cast("long").alias("id"), "embedding")
+    broken = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    found = found.where(F.col("id").isNotNull() & F.col("embedding").isNotNull() & ~broken).select(
+        "id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return vector_search.top_products(found, found.where("id % 100 = 0"), k=10)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices of every document with their coverage and place."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), "notices")
