@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,5 +46,14 @@ def sigmoid(col: Column) -> Column:
 
 
 def bround_count(fraction: float, n: Column) -> Column:
-    """round_half_even(fraction * n) as an int: the exact size of a per-group draw."""
-    return F.bround(F.lit(float(fraction)) * n.cast("double"), 0).cast("long")
+    """round_half_even(fraction * n) as an int: the exact size of a per-group draw.
+
+    The fraction is taken as the nearest one with a denominator up to 10,000 and
+    the count is worked out in whole numbers, so that exact halves are ties.
+    """
+    exact = Fraction(fraction).limit_denominator(10_000)
+    product = n.cast("long") * exact.numerator
+    down = F.floor(product / exact.denominator).cast("long")
+    twice = (product - down * exact.denominator) * 2
+    up = (twice > exact.denominator) | ((twice == exact.denominator) & (down % 2 == 1))
+    return down + up.cast("long")

@@ -11,7 +11,7 @@ from proficio.session import pin
 
 
 def k_core(df: DataFrame, user: str = "user_id", item: str = "item_id",
-           min_per_item: int = 15, min_per_user: int = 15, max_rounds: int = 1000) -> DataFrame:
+           min_per_item: int = 15, min_per_user: int = 15) -> DataFrame:
     """The bipartite k-core: drop items with too few rows, then users with too few,
     until a round drops nothing.  Counts are rows, not distinct partners.
 
@@ -26,9 +26,7 @@ def k_core(df: DataFrame, user: str = "user_id", item: str = "item_id",
     sizes = current.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(item).alias("items"),
                         F.count_distinct(user).alias("users")).first()
     n, n_items, n_users = sizes["n"], sizes["items"], sizes["users"]
-    for _ in range(max_rounds):
-        if n == 0:
-            break
+    while n:
         items = current.groupBy(item).count().filter(F.col("count") >= min_per_item).select(item)
         current = join_keys(current, items, [item], "left_semi", n_keys=n_items)
         users = current.groupBy(user).count().filter(F.col("count") >= min_per_user).select(user)

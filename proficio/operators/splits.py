@@ -12,6 +12,8 @@ training and ``valid`` gives the reported score.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,33 +103,27 @@ def split_saturated(df: DataFrame, frac_right: float, frac_wrong: float, k: int
     """Independent draws per fold: train takes ``frac_right`` of the right and ``frac_wrong``
     of the wrong answers; the rest is halved into test and valid.
 
-    The halving keeps its sizes (all test below two rows, else floor(m/2)
-    test) and splits each class in proportion, so both parts stay close to
-    the learner's class balance.
+    The halving takes each learner's m held-out rows of both classes in one random
+    order: all test below two rows, else floor(m/2) test.
     """
     rid = _row_id(df, row_id)
     ranked = _per_fold_ranks(df, stage, k, seed, rid)
     q1 = bround_count(frac_right, F.col("_n1"))
     q0 = bround_count(frac_wrong, F.col("_n0"))
-    m1 = F.col("_n1") - q1
-    m0 = F.col("_n0") - q0
-    m = m1 + m0
-    half = F.floor(m / 2)
-    t1 = F.least(m1, F.greatest(half - m0, F.round(half * m1 / F.greatest(m, F.lit(1))).cast("long")))
-    t0 = half - t1
-    is_right = F.col("score") == 1
-    quota = F.when(is_right, q1).otherwise(q0)
-    test_quota = F.when(is_right, t1).otherwise(t0)
-    j = F.col("_r") - quota - 1
-    part = (F.when(F.col("_r") <= quota, F.lit("train"))
-            .when((m < 2) | (j < test_quota), F.lit("test")).otherwise(F.lit("valid")))
-    return ranked.select(*df.columns, "fold_n", part.alias("part"))
+    m = F.col("_n1") + F.col("_n0") - q1 - q0
+    held_out = F.col("_r") > F.when(F.col("score") == 1, q1).otherwise(q0)
+    # held-out rows come first in this order, so their rank is their place in the holdout
+    mixed = ranked.withColumns({"_m": m, "_train": (~held_out).cast("int"), "_h": seeded_hash(seed, f"{stage}:halve", "fold_n", *rid)})
+    mixed = number_rows(mixed.drop("_r"), ["fold_n", "user_id"], ["_train", "_h", *rid], "_r", None)
+    part = F.when(F.col("_train") == 1, F.lit("train")).otherwise(_halve(F.col("_r") - 1, F.col("_m")))
+    return mixed.select(*df.columns, "fold_n", part.alias("part"))
 
 
-def undersample_fractions(t: float) -> tuple[float, float, float]:
+def undersample_fractions(t: float) -> tuple[Fraction, Fraction, Fraction]:
     """(d, train share of kept right rows, train share of kept wrong rows) for target share t."""
-    d = 0.8 * t + 0.2 * (1 - t)
-    return d, 0.8 * t / d, 0.8 * (1 - t) / (1 - d)
+    t, train = Fraction(t).limit_denominator(1000), Fraction(4, 5)
+    d = train * t + (1 - train) * (1 - t)
+    return d, train * t / d, train * (1 - t) / (1 - d)
 
 
 def split_undersampled(df: DataFrame, t: float, k: int = FOLDS, seed: int = SEED,
@@ -145,11 +141,10 @@ def split_undersampled(df: DataFrame, t: float, k: int = FOLDS, seed: int = SEED
     d, train_right, train_wrong = undersample_fractions(t)
     ranked = _per_fold_ranks(df, f"undersample:{t}", k, seed, rid)
     ranked = ranked.where((F.col("_n1") > 0) & (F.col("_n0") > 0))
-    n1 = F.col("_n1").cast("double")
-    n0 = F.col("_n0").cast("double")
-    g = F.lit(d) * n0 / (F.lit(1 - d) * n1)
-    k1 = F.when(g > 1, F.col("_n1")).otherwise(F.bround(g * n1, 0).cast("long"))
-    k0 = F.when(g > 1, F.bround(n0 / g, 0).cast("long")).otherwise(F.col("_n0"))
+    odds = d / (1 - d)  # g = odds * n0 / n1, compared and rounded in whole numbers
+    more_wrong = F.col("_n0") * odds.numerator > F.col("_n1") * odds.denominator
+    k1 = F.when(more_wrong, F.col("_n1")).otherwise(bround_count(odds, F.col("_n0")))
+    k0 = F.when(more_wrong, bround_count(1 / odds, F.col("_n1"))).otherwise(F.col("_n0"))
     ranked = ranked.withColumn("_k1", k1).withColumn("_k0", k0)
     tr1 = bround_count(train_right, F.col("_k1"))
     tr0 = bround_count(train_wrong, F.col("_k0"))

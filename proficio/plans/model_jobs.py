@@ -11,19 +11,19 @@ from proficio.session import pin
 from proficio.sources.tables import read_table
 
 
-def _prepared(spark: SparkSession, data_dir: str):
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"))
+def _prepared(spark: SparkSession, data_dir: str, settings: prepare.Settings | None = None):
+    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), settings)
     return pin(prepared.responses.select("user_id", "item_id", "score")), prepared
 
 
 def irt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold IRT evaluation: one metrics row per fold."""
-    responses, _ = _prepared(spark, data_dir)
+    responses, _ = _prepared(spark, data_dir, prepare.MOST_ACTIVE)
     return cross_validate(responses, "IRT")
 
 
 def _neural_cv(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
-    responses, prepared = _prepared(spark, data_dir)
+    responses, prepared = _prepared(spark, data_dir, prepare.MOST_ACTIVE)
     q = pin(prepared.item_concepts)
     n_concepts = max(_q_concept_count(spark, data_dir), 1) if kind == "CAKE" else None
     return cross_validate(responses, kind, item_concepts=q, n_concepts=n_concepts, **fit_args)

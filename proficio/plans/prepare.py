@@ -23,17 +23,21 @@ QUIZ_FILE_ORDER = ["train", "test_public", "test_private"]
 
 @dataclass
 class Settings:
-    """Pruning settings of a preparation run; ``None`` turns a cap off."""
+    """Pruning settings of a preparation run; the caps keep the most active users and items, ``None`` keeps all."""
     min_per_item: int = 15
     min_per_user: int = 15
-    max_users: int | None = 5000
-    max_items: int | None = 10000
+    max_users: int | None = None
+    max_items: int | None = None
 
     def as_dict(self) -> dict:
         return dict(min_per_item=self.min_per_item, min_per_user=self.min_per_user,
                     max_users=self.max_users, max_items=self.max_items)
 
 
+# The published data sets keep the 5,000 most active learners and 10,000 most answered items.
+MOST_ACTIVE = Settings(max_users=5000, max_items=10000)
+
+
 @dataclass
 class Prepared:
     """Output of a preparation pipeline.

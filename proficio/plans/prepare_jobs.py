@@ -165,35 +165,35 @@ SELECT seq, log_id, reason IS NULL AS accepted, reason FROM v
 
 def prepare_multi_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the multi-skill answer log."""
-    return prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log")).responses
+    return prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE).responses
 
 
 def prepare_single_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the single-skill log, repeated answers kept."""
-    return prepare.prepare_single_skill(read_table(spark, data_dir, "skill_log")).responses
+    return prepare.prepare_single_skill(read_table(spark, data_dir, "skill_log"), prepare.MOST_ACTIVE).responses
 
 
 def prepare_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the three quiz sources."""
     return prepare.prepare_quiz(read_table(spark, data_dir, "quiz_answers"),
-                                read_table(spark, data_dir, "question_subjects")).responses
+                                read_table(spark, data_dir, "question_subjects"), prepare.MOST_ACTIVE).responses
 
 
 def prepare_topic_catalogue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the named-exercise attempts, item ids in catalogue order."""
     return prepare.prepare_topic_catalogue(read_table(spark, data_dir, "exercise_attempts"),
-                                           read_table(spark, data_dir, "exercise_catalogue")).responses
+                                           read_table(spark, data_dir, "exercise_catalogue"), prepare.MOST_ACTIVE).responses
 
 
 def align_q_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quiz item-concept table cut to prepared questions, in dense item ids."""
     return prepare.prepare_quiz(read_table(spark, data_dir, "quiz_answers"),
-                                read_table(spark, data_dir, "question_subjects")).item_concepts
+                                read_table(spark, data_dir, "question_subjects"), prepare.MOST_ACTIVE).item_concepts
 
 
 def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared multi-skill responses mapped back to raw ids through the dictionaries."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"))
+    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
     from proficio.operators.encode import restore_ids
     return restore_ids(prepared.responses.select("user_id", "item_id", "score"),
                        prepared.keys["users"], prepared.keys["items"])
@@ -202,7 +202,7 @@ def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and id ranges of the prepared multi-skill data set."""
     from proficio.operators.metrics import dataset_stats as stats
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"))
+    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
     return stats(prepared.responses, prepared.item_concepts)
 
 

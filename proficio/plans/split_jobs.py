@@ -19,7 +19,7 @@ from proficio.sources.tables import read_table
 
 def prepared_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared multi-skill responses (user_id, item_id, score), materialised once."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"))
+    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
     return pin(prepared.responses.select("user_id", "item_id", "score"))
 
 
@@ -72,7 +72,7 @@ def design_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (fold, learner) profile of the k-fold split with concepts of the prepared item-concept table."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"))
+    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
     responses = pin(prepared.responses.select("user_id", "item_id", "score"))
     return profile_of(sp.build_split(responses, "basic"), prepared.item_concepts)
 

@@ -102,3 +102,23 @@ def test_hot_learner_is_ranked_across_partitions(spark):
     split = sp.split_kfold(df)
     held = split.where((F.col("user_id") == 1) & (F.col("part") != "train")).groupBy("fold_n").count()
     assert sorted(r["count"] for r in held.collect()) == [600] * 5
+
+
+def test_sizes_are_exact_fractions_for_all_counts(spark):
+    from fractions import Fraction
+
+    from proficio.functions.columns import bround_count
+    fractions = [0.9, 0.65, 44 / 60, 0.4, Fraction(14, 11), Fraction(11, 14), Fraction(6, 7), Fraction(8, 11)]
+    exact = [Fraction(9, 10), Fraction(13, 20), Fraction(11, 15), Fraction(2, 5), *fractions[4:]]
+    rows = spark.range(1, 101).select("id", *[bround_count(f, F.col("id")).alias(f"c{i}") for i, f in enumerate(fractions)]).collect()
+    for row in rows:
+        assert list(row)[1:] == [round(f * row.id) for f in exact]  # round() of a Fraction takes halves to even
+
+
+def test_favoured_and_saturated_sizes_with_ties(spark):
+    rows = [(1, i, int(i < 7)) for i in range(22)]  # 7 right and 15 wrong answers
+    df = spark.createDataFrame(rows, "user_id long, item_id long, score int")
+    kept = sp.build_split(df, "undersampleCorrect").where("fold_n = 0").groupBy("score").count().collect()
+    assert {r.score: r["count"] for r in kept} == {1: 7, 0: 6}  # 5.5 wrong answers round to 6
+    parts = sp.build_split(df, "correctSaturated").groupBy("fold_n", "part").count().collect()
+    assert {(r.fold_n, r.part): r["count"] for r in parts} == {(f, p): n for f in range(5) for p, n in (("train", 16), ("test", 3), ("valid", 3))}
