@@ -7,7 +7,7 @@ layout has its own composition of the same operators.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from proficio.functions.joins import join_keys
 from proficio.operators.clean import drop_incomplete, first_attempt, keep_labelled, rank_in_list
 from proficio.operators.encode import apply_keys, cap_most_active, dense_ids_sorted, k_core
 from proficio.operators.qmatrix import q_from_column, q_from_delimited, q_from_list, q_from_topics
+from proficio.sources.store import Prepared
 
 QUIZ_FILE_ORDER = ["train", "test_public", "test_private"]
 
@@ -38,23 +39,6 @@ class Settings:
 MOST_ACTIVE = Settings(max_users=5000, max_items=10000)
 
 
-@dataclass
-class Prepared:
-    """Output of a preparation pipeline.
-
-    ``responses`` has dense ``user_id``/``item_id`` plus raw ids and ``score``;
-    ``item_concepts`` is long ``(item_id, concept_id)`` in dense item ids;
-    ``keys`` maps a dictionary name to a ``(raw, dense)`` table;
-    ``quarantine`` holds input rows set aside with a reason.
-    """
-    responses: DataFrame
-    item_concepts: DataFrame
-    keys: dict[str, DataFrame]
-    concepts: DataFrame
-    quarantine: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
-
-
 def _renumber(pruned: DataFrame, user_raw: str, item_raw: str, item_order: str | None = None):
     """Dense user and item ids for the surviving rows, users ascending by raw id and
     items ascending by ``item_order`` (default: raw id)."""

@@ -8,6 +8,8 @@ under their own names) and the test suite compares the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from proficio.functions.columns import truncated_score
 from proficio.functions.ordering import dense_index
 from proficio.operators import clean, encode, qmatrix
 from proficio.plans import prepare
+from proficio.session import checkpoint_root
+from proficio.sources.store import Prepared, data_tag, store_prepared
 from proficio.sources.tables import read_table
 
 
@@ -163,37 +167,46 @@ SELECT seq, log_id, reason IS NULL AS accepted, reason FROM v
 """
 
 
+def _stored(spark: SparkSession, data_dir: str, pipeline: Callable, *names: str) -> Prepared:
+    """The output of a preparation pipeline over the named tables, written once for equal data and settings."""
+    tables = [read_table(spark, data_dir, name) for name in names]
+    settings = prepare.MOST_ACTIVE.as_dict() | {"tables": names, "data": data_tag(*tables)}
+    return store_prepared(spark, lambda: pipeline(*tables, prepare.MOST_ACTIVE), f"{checkpoint_root(spark)}/prepared", settings)[0]
+
+
+def multi_skill(spark: SparkSession, data_dir: str) -> Prepared:
+    """The prepared multi-skill answer log with its item-concept table and dictionaries."""
+    return _stored(spark, data_dir, prepare.prepare_multi_skill, "answer_log")
+
+
 def prepare_multi_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the multi-skill answer log."""
-    return prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE).responses
+    return multi_skill(spark, data_dir).responses
 
 
 def prepare_single_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the single-skill log, repeated answers kept."""
-    return prepare.prepare_single_skill(read_table(spark, data_dir, "skill_log"), prepare.MOST_ACTIVE).responses
+    return _stored(spark, data_dir, prepare.prepare_single_skill, "skill_log").responses
 
 
 def prepare_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the three quiz sources."""
-    return prepare.prepare_quiz(read_table(spark, data_dir, "quiz_answers"),
-                                read_table(spark, data_dir, "question_subjects"), prepare.MOST_ACTIVE).responses
+    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects").responses
 
 
 def prepare_topic_catalogue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the named-exercise attempts, item ids in catalogue order."""
-    return prepare.prepare_topic_catalogue(read_table(spark, data_dir, "exercise_attempts"),
-                                           read_table(spark, data_dir, "exercise_catalogue"), prepare.MOST_ACTIVE).responses
+    return _stored(spark, data_dir, prepare.prepare_topic_catalogue, "exercise_attempts", "exercise_catalogue").responses
 
 
 def align_q_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quiz item-concept table cut to prepared questions, in dense item ids."""
-    return prepare.prepare_quiz(read_table(spark, data_dir, "quiz_answers"),
-                                read_table(spark, data_dir, "question_subjects"), prepare.MOST_ACTIVE).item_concepts
+    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects").item_concepts
 
 
 def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared multi-skill responses mapped back to raw ids through the dictionaries."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
+    prepared = multi_skill(spark, data_dir)
     from proficio.operators.encode import restore_ids
     return restore_ids(prepared.responses.select("user_id", "item_id", "score"),
                        prepared.keys["users"], prepared.keys["items"])
@@ -202,7 +215,7 @@ def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and id ranges of the prepared multi-skill data set."""
     from proficio.operators.metrics import dataset_stats as stats
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
+    prepared = multi_skill(spark, data_dir)
     return stats(prepared.responses, prepared.item_concepts)
 
 

@@ -6,26 +6,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proficio.operators import splits as sp
 from proficio.operators.metrics import split_profile as profile_split
 from proficio.operators.profiles import user_coverage as coverage_of
 from proficio.operators.profiles import user_profile as profile_of
-from proficio.plans import prepare
-from proficio.plans.prepare_jobs import scored_first_attempts
-from proficio.session import pin
-from proficio.sources.tables import read_table
+from proficio.plans.prepare_jobs import multi_skill, scored_first_attempts
+from proficio.session import checkpoint_root
+from proficio.sources.store import data_tag, store_split
 
 
 def prepared_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared multi-skill responses (user_id, item_id, score), materialised once."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
-    return pin(prepared.responses.select("user_id", "item_id", "score"))
+    """Prepared multi-skill responses (user_id, item_id, score), stored once."""
+    return multi_skill(spark, data_dir).responses.select("user_id", "item_id", "score")
 
 
 def _split_job(design: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return sp.build_split(prepared_responses(spark, data_dir), design)
+        responses = prepared_responses(spark, data_dir)
+        settings = {"design": design, "seed": sp.SEED, "data": data_tag(responses)}
+        split, _ = store_split(spark, lambda: sp.build_split(responses, design), f"{checkpoint_root(spark)}/splits", settings,
+                               T.StructType([*responses.schema.fields, T.StructField("fold_n", T.IntegerType()),
+                                             T.StructField("part", T.StringType())]))
+        return split.select(*responses.columns, "fold_n", "part")
     job.__name__ = f"split_{design}"
     job.__doc__ = f"Prepared answer log split under the {design!r} design: (user_id, item_id, score, fold_n, part)."
     return job
@@ -72,8 +76,8 @@ def design_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (fold, learner) profile of the k-fold split with concepts of the prepared item-concept table."""
-    prepared = prepare.prepare_multi_skill(read_table(spark, data_dir, "answer_log"), prepare.MOST_ACTIVE)
-    responses = pin(prepared.responses.select("user_id", "item_id", "score"))
+    prepared = multi_skill(spark, data_dir)
+    responses = prepared.responses.select("user_id", "item_id", "score")
     return profile_of(sp.build_split(responses, "basic"), prepared.item_concepts)
 
 

@@ -10,13 +10,33 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from proficio.session import pin
 
 
+@dataclass
+class Prepared:
+    """Output of a preparation pipeline.
+
+    ``responses`` has dense ``user_id``/``item_id`` plus raw ids and ``score``;
+    ``item_concepts`` is long ``(item_id, concept_id)`` in dense item ids;
+    ``keys`` maps a dictionary name to a ``(raw, dense)`` table;
+    ``quarantine`` holds input rows set aside with a reason.
+    """
+    responses: DataFrame
+    item_concepts: DataFrame
+    keys: dict[str, DataFrame]
+    concepts: DataFrame
+    quarantine: DataFrame | None = None
+    extra: dict = field(default_factory=dict)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,16 +92,25 @@ def new_version(path: str, settings: dict) -> str:
     return f"{path.rstrip('/')}/{settings_tag(settings)}-{uuid.uuid4().hex[:8]}"
 
 
-def store_prepared(spark: SparkSession, prepared, path: str, settings: dict):
+def data_tag(*tables: DataFrame) -> list[str]:
+    """The number of rows and a checksum of all values of each table, whatever the order of rows."""
+    tags = []
+    for table in tables:
+        values = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+        tags.append(":".join(map(str, table.agg(F.count(F.lit(1)), values).first())))
+    return tags
+
+
+def store_prepared(spark: SparkSession, prepare: Callable[[], Prepared], path: str, settings: dict) -> tuple[Prepared, bool]:
     """Write responses, item-concept table, dictionaries and quarantine of a prepared data set,
-    or reuse them when stored with the same settings.  Returns ``(Prepared, reused)`` read back
-    from storage."""
-    from proficio.plans.prepare import Prepared
-    names = ["responses", "item_concepts", "concepts"] + [f"keys_{k}" for k in prepared.keys]
-    folder = stored_version(spark, path, settings, names)
+    or reuse them when stored with the same settings; ``prepare`` is called only in the first
+    case.  ``settings`` should hold the ``data_tag`` of the input, so that changed data is
+    prepared anew.  Returns ``(Prepared, reused)`` read back from storage."""
+    # the responses are written last, so their table marks a complete version
+    folder = stored_version(spark, path, settings, ["responses"])
     reused = folder is not None
     if not reused:
-        folder = new_version(path, settings)
+        folder, prepared = new_version(path, settings), prepare()
         if prepared.quarantine is not None:
             write_table(prepared.quarantine, f"{folder}/quarantine")
         for k, v in prepared.keys.items():
@@ -89,22 +118,22 @@ def store_prepared(spark: SparkSession, prepared, path: str, settings: dict):
         write_table(prepared.concepts, f"{folder}/concepts")
         write_table(prepared.item_concepts, f"{folder}/item_concepts")
         write_table(prepared.responses, f"{folder}/responses")
-    read = spark.read.parquet
-    quarantine = read(f"{folder}/quarantine") if table_complete(spark, f"{folder}/quarantine") else None
-    return Prepared(read(f"{folder}/responses"), read(f"{folder}/item_concepts"),
-                    {k: read(f"{folder}/keys_{k}") for k in prepared.keys}, read(f"{folder}/concepts"),
-                    quarantine), reused
+    stored = {name: spark.read.parquet(f"{folder}/{name}") for name in _children(spark, folder)}
+    keys = {name.removeprefix("keys_"): table for name, table in stored.items() if name.startswith("keys_")}
+    return Prepared(stored["responses"], stored["item_concepts"], keys, stored["concepts"], stored.get("quarantine")), reused
 
 
-def store_split(spark: SparkSession, split: DataFrame, path: str, settings: dict) -> tuple[DataFrame, bool]:
-    """Split table partitioned by fold_n and part, written only when no split with the same
-    settings is stored.  ``split`` is lazy, so a reused split is never computed."""
+def store_split(spark: SparkSession, split: Callable[[], DataFrame], path: str, settings: dict,
+                columns: StructType | None = None) -> tuple[DataFrame, bool]:
+    """Split table partitioned by fold_n and part.  ``split`` is called only when no split with
+    the same settings is stored.  ``columns`` is its schema, needed only if it may be empty."""
     folder = stored_version(spark, path, settings, ["split"])
     reused = folder is not None
     if not reused:
         folder = new_version(path, settings)
-        write_table(split, f"{folder}/split", ["fold_n", "part"])
-    return spark.read.parquet(f"{folder}/split"), reused
+        write_table(split(), f"{folder}/split", ["fold_n", "part"])
+    reader = spark.read.schema(columns) if columns else spark.read
+    return reader.parquet(f"{folder}/split"), reused
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
