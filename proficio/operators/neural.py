@@ -180,6 +180,11 @@ def factor_backward(dz, E, P, side, mf_type, h, G):
     return by_entity @ W1[:, :d]
 
 
+def _kept_units(a, dropout, rng):
+    """Dropout factors of the units ``a``, in their precision."""
+    return (rng.random(a.shape, dtype=a.dtype) >= dropout) * a.dtype.type(1 / (1 - dropout))
+
+
 def forward(spec: Spec, P, U, V, disc, M, mf_type, dropout=0.0, rng=None):
     """Logits of a batch; returns (logits, cache)."""
     if spec.latent:
@@ -192,10 +197,10 @@ def forward(spec: Spec, P, U, V, disc, M, mf_type, dropout=0.0, rng=None):
     x = e * (su - sd) * M
     A1, A2, A3 = np.abs(P["W1"]), np.abs(P["W2"]), np.abs(P["W3"])
     a1 = _act(x @ A1.T + P["b1"], spec.activation)
-    k1 = (rng.random(a1.shape) >= dropout) / (1 - dropout) if dropout > 0 else None
+    k1 = _kept_units(a1, dropout, rng) if dropout > 0 else None
     a1d = a1 * k1 if k1 is not None else a1
     a2 = _act(a1d @ A2.T + P["b2"], spec.activation)
-    k2 = (rng.random(a2.shape) >= dropout) / (1 - dropout) if dropout > 0 else None
+    k2 = _kept_units(a2, dropout, rng) if dropout > 0 else None
     a2d = a2 * k2 if k2 is not None else a2
     logit = (a2d @ A3.T)[:, 0] + P["b3"][0]
     return logit, (su, sd, hu, hd, e, x, a1, a1d, k1, a2, a2d, k2, A1, A2, A3)
@@ -241,7 +246,7 @@ def bce(logit, y):
 def _aggregate_rows(idx, grad):
     """Sum the gradients of repeated rows of a batch: (unique row indices, summed gradients)."""
     uniq, inv = np.unique(idx, return_inverse=True)
-    g = np.zeros((len(uniq),) + grad.shape[1:])
+    g = np.zeros((len(uniq),) + grad.shape[1:], grad.dtype)
     np.add.at(g, inv, grad)
     return uniq, g
 
@@ -269,7 +274,7 @@ def _adam_apply(vec, m, v, steps, uniq, g, lr):
     """Adam step on the rows ``uniq`` whose step counts (already advanced) are ``steps``."""
     m[uniq] = BETA1 * m[uniq] + (1 - BETA1) * g
     v[uniq] = BETA2 * v[uniq] + (1 - BETA2) * g * g
-    tt = steps.reshape((-1,) + (1,) * (g.ndim - 1))
+    tt = steps.astype(vec.dtype).reshape((-1,) + (1,) * (g.ndim - 1))
     vec[uniq] -= lr * (m[uniq] / (1 - BETA1 ** tt)) / (np.sqrt(v[uniq] / (1 - BETA2 ** tt)) + ADAM_EPS)
 
 
@@ -344,24 +349,23 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
         run_key = tuple(key[:len(keys)])
         bucket = int(key[len(keys)])
         flat, fm, fv, ft = shared[run_key]
-        P, Pm, Pv = unflatten(flat, shapes), unflatten(fm, shapes), unflatten(fv, shapes)
+        # single precision halves the memory traffic that bounds a step; tables keep doubles
+        P, Pm, Pv = (unflatten(x.astype(np.float32), shapes) for x in (flat, fm, fv))
         t_shared = ft
         users = params[params["kind"] == "u"].reset_index(drop=True)
         items = params[params["kind"] == "i"].reset_index(drop=True)
-        size = len(users["vec"].iloc[0]) if len(users) else (len(items["vec"].iloc[0]) if len(items) else 0)
-        U = np.stack(users["vec"].to_numpy()) if len(users) else np.zeros((0, size))
-        Um = np.stack(users["m"].to_numpy()) if len(users) else np.zeros((0, size))
-        Uv = np.stack(users["v"].to_numpy()) if len(users) else np.zeros((0, size))
+        size = next((len(side["vec"].iloc[0]) for side in (users, items) if len(side)), 0)
+
+        def matrix(side: pd.DataFrame, column: str) -> np.ndarray:
+            return np.stack(side[column].to_numpy()).astype(np.float32) if len(side) else np.zeros((0, size), np.float32)
+
+        U, Um, Uv = (matrix(users, c) for c in ("vec", "m", "v"))
         Ut = users["t"].to_numpy(dtype=np.int64).copy()
-        V = np.stack(items["vec"].to_numpy()) if len(items) else np.zeros((0, size))
-        Vm = np.stack(items["m"].to_numpy()) if len(items) else np.zeros((0, size))
-        Vv = np.stack(items["v"].to_numpy()) if len(items) else np.zeros((0, size))
+        V, Vm, Vv = (matrix(items, c) for c in ("vec", "m", "v"))
         Vt = items["t"].to_numpy(dtype=np.int64).copy()
-        disc = items["disc"].to_numpy(dtype=float).copy() if len(items) else np.zeros(0)
+        disc, dm, dv = (items[c].to_numpy(np.float32, copy=True) for c in ("disc", "dm", "dv"))
         V_start, disc_start = V.copy(), disc.copy()
-        dm = items["dm"].to_numpy(dtype=float).copy() if len(items) else np.zeros(0)
-        dv = items["dv"].to_numpy(dtype=float).copy() if len(items) else np.zeros(0)
-        masks = np.ones((len(items), width))
+        masks = np.ones((len(items), width), np.float32)
         if spec.masked:
             masks[:] = 0.0
             for r, cs in enumerate(items["concepts"].to_numpy()):
@@ -377,7 +381,7 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
             rng = np.random.default_rng([seed, epoch, rnd, bucket, abs(hash(run_key)) % (2 ** 31)])
             ui = u_pos.get_indexer(answers["user_id"].to_numpy())
             ii = i_pos.get_indexer(answers["item_id"].to_numpy())
-            y = answers["y"].to_numpy(dtype=float)
+            y = answers["y"].to_numpy(np.float32)
             ok = (ui >= 0) & (ii >= 0)
             ui, ii, y = ui[ok], ii[ok], y[ok]
             order = rng.permutation(len(y))
@@ -402,22 +406,25 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
                 Vt[iq] += 1
                 _adam_apply(V, Vm, Vv, Vt[iq], iq, gv, lr)
                 _adam_apply(disc, dm, dv, Vt[iq], iq, gd, lr)
+        def rows(values: np.ndarray) -> list:
+            return list(values.astype(float))
+
         frames = []
         key_cols = {k: key[j] for j, k in enumerate(keys)}
         if len(users):
             frames.append(pd.DataFrame({**key_cols, "kind": "u", "id": users["id"].to_numpy(), "cnt": user_used,
-                                        "vec": list(U), "m": list(Um), "v": list(Uv), "t": Ut,
+                                        "vec": rows(U), "m": rows(Um), "v": rows(Uv), "t": Ut,
                                         "disc": np.nan, "dm": np.nan, "dv": np.nan, "loss": np.nan}))
         touched = used > 0
         if touched.any():
             frames.append(pd.DataFrame({**key_cols, "kind": "i", "id": items["id"].to_numpy()[touched],
-                                        "cnt": used[touched], "vec": list((V - V_start)[touched]),
-                                        "m": list(Vm[touched]), "v": list(Vv[touched]), "t": Vt[touched],
+                                        "cnt": used[touched], "vec": rows((V - V_start)[touched]),
+                                        "m": rows(Vm[touched]), "v": rows(Vv[touched]), "t": Vt[touched],
                                         "disc": (disc - disc_start)[touched],
                                         "dm": dm[touched], "dv": dv[touched], "loss": np.nan}))
         if batches:
             weight = int(used.sum())
-            big = np.concatenate([flatten(P, shapes), flatten(Pm, shapes), flatten(Pv, shapes)])
+            big = np.concatenate([flatten(P, shapes), flatten(Pm, shapes), flatten(Pv, shapes)]).astype(float)
             n_chunks = int(math.ceil(len(big) / CHUNK))
             frames.append(pd.DataFrame({**key_cols, "kind": "s", "id": np.arange(n_chunks), "cnt": weight,
                                         "vec": [big[c * CHUNK:(c + 1) * CHUNK] for c in range(n_chunks)],
