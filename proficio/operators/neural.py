@@ -420,8 +420,8 @@ def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int,
             frames.append(pd.DataFrame({**key_cols, "kind": "i", "id": items["id"].to_numpy()[touched],
                                         "cnt": used[touched], "vec": rows((V - V_start)[touched]),
                                         "m": rows(Vm[touched]), "v": rows(Vv[touched]), "t": Vt[touched],
-                                        "disc": (disc - disc_start)[touched],
-                                        "dm": dm[touched], "dv": dv[touched], "loss": np.nan}))
+                                        "disc": (disc - disc_start)[touched].astype(float), "dm": dm[touched].astype(float),
+                                        "dv": dv[touched].astype(float), "loss": np.nan}))
         if batches:
             weight = int(used.sum())
             big = np.concatenate([flatten(P, shapes), flatten(Pm, shapes), flatten(Pv, shapes)]).astype(float)
@@ -508,11 +508,11 @@ def _merge_shared(out: DataFrame, keys: list[str], shared: dict, n_params: int)
     rows = out.where(F.col("kind") == "s").groupBy(*keys, "id").agg(
         F.sum("cnt").cast("double").alias("_w"), _weighted_arrays("vec").alias("_vec"), F.max("t").alias("t"))
     # the merged shared parameters have a fixed, model-sized length
-    collected = rows.select(*keys, "id", F.transform("_vec", lambda x: x / F.col("_w")).alias("vec"), "t").collect()
+    collected = rows.select(*keys, "id", F.transform("_vec", lambda x: x / F.col("_w")).alias("vec"), "t").toArrow()
     by_run: dict = {}
-    for r in collected:
-        run_key = tuple(r[k] for k in keys)
-        by_run.setdefault(run_key, {})[r["id"]] = (np.array(r["vec"]), r["t"])
+    *run_keys, ids, steps = (collected[c].to_pylist() for c in [*keys, "id", "t"])
+    for r, (vec, part, t) in enumerate(zip(collected["vec"], ids, steps)):
+        by_run.setdefault(tuple(k[r] for k in run_keys), {})[part] = (vec.values.to_numpy(), t)
     new = dict(shared)
     for run_key, chunks in by_run.items():
         big = np.concatenate([chunks[i][0] for i in sorted(chunks)])
@@ -568,7 +568,7 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
         p = init_shared(spec, width, dim, mf_type, rng)
         flat = flatten(p, shapes)
         shared[rk] = (flat, np.zeros_like(flat), np.zeros_like(flat), 0)
-    n_params = len(next(iter(shared.values()))[0])
+    n_params = sum(math.prod(shape) for _, shape in shapes)
     users, items, sd = init_tables(spec, answers, keys, width, dim, seed)
     users, items = pin(users), pin(items)
     if buckets is None:
@@ -733,18 +733,17 @@ def training_history(model: NeuralModel) -> DataFrame:
 
 
 def shared_table(model: NeuralModel) -> DataFrame:
-    """The shared layers (and concept vectors) as rows ``(keys, name, row, weights)`` for storage."""
-    spark = model.users.sparkSession
-    rows = []
-    for rk, (flat, _, _, _) in model.shared.items():
-        for name, arr in unflatten(flat, model.shapes()).items():
-            mat = arr.reshape(arr.shape[0], -1) if arr.ndim > 1 else arr.reshape(1, -1)
-            for r, w in enumerate(mat):
-                rows.append((*rk, name, r, [float(x) for x in w]))
+    """The shared layers (and concept vectors) of every run as one row ``(keys, weights)``, for storage."""
     key_fields = [f for f in model.users.schema.fields if f.name in model.keys]
-    schema = T.StructType(key_fields + [T.StructField("name", T.StringType()), T.StructField("row", T.IntegerType()),
-                                        T.StructField("weights", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(rows, schema)
+    schema = T.StructType(key_fields + [T.StructField("weights", T.BinaryType())])
+    rows = [(*run_key, bytearray(flat.astype("<f8").tobytes())) for run_key, (flat, *_) in model.shared.items()]
+    return model.users.sparkSession.createDataFrame(rows, schema)
+
+
+def shared_layers(table: DataFrame, keys: list[str]) -> dict:
+    """The layers in a ``shared_table``, ready to score with; Adam starts anew."""
+    layers = {tuple(r[k] for k in keys): np.frombuffer(r["weights"], "<f8") for r in table.collect()}
+    return {run_key: (flat, np.zeros_like(flat), np.zeros_like(flat), 0) for run_key, flat in layers.items()}
 
 
 def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_type: str = "mf",

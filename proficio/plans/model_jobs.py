@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from proficio.plans import prepare
-from proficio.plans.cross_validation import cross_validate
-from proficio.session import pin
+from proficio.plans.cross_validation import Store, cross_validate
+from proficio.plans.prepare_jobs import multi_skill
+from proficio.session import checkpoint_root, pin
+from proficio.sources.store import data_tag, settings_tag
 from proficio.sources.tables import read_table
 
 
@@ -16,17 +18,22 @@ def _prepared(spark: SparkSession, data_dir: str, settings: prepare.Settings | N
     return pin(prepared.responses.select("user_id", "item_id", "score")), prepared
 
 
-def irt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold IRT evaluation: one metrics row per fold."""
-    responses, _ = _prepared(spark, data_dir, prepare.MOST_ACTIVE)
-    return cross_validate(responses, "IRT")
+def _cross_validate(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
+    """Cross-validation on the stored prepared log, with models and ledger kept beside it."""
+    prepared = multi_skill(spark, data_dir)
+    responses = prepared.responses.select("user_id", "item_id", "score")
+    # the ledger tells versions of the data set apart
+    store = Store(f"{checkpoint_root(spark)}/runs", f"answer_log-{settings_tag({'data': data_tag(responses)})}")
+    if kind != "IRT":
+        fit_args["item_concepts"] = prepared.item_concepts
+    if kind == "CAKE":
+        fit_args["n_concepts"] = max(_q_concept_count(spark, data_dir), 1)
+    return cross_validate(responses, kind, store=store, **fit_args)
 
 
-def _neural_cv(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
-    responses, prepared = _prepared(spark, data_dir, prepare.MOST_ACTIVE)
-    q = pin(prepared.item_concepts)
-    n_concepts = max(_q_concept_count(spark, data_dir), 1) if kind == "CAKE" else None
-    return cross_validate(responses, kind, item_concepts=q, n_concepts=n_concepts, **fit_args)
+def irt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold IRT evaluation: one metrics row per fold."""
+    return _cross_validate(spark, data_dir, "IRT")
 
 
 def _q_concept_count(spark: SparkSession, data_dir: str) -> int:
@@ -38,17 +45,17 @@ def _q_concept_count(spark: SparkSession, data_dir: str) -> int:
 
 def ncdm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold NCDM evaluation with the concept mask: one metrics row per fold."""
-    return _neural_cv(spark, data_dir, "NCDM")
+    return _cross_validate(spark, data_dir, "NCDM")
 
 
 def kancd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold KaNCD evaluation (20 latent dimensions, gmf interaction)."""
-    return _neural_cv(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
+    return _cross_validate(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
 
 
 def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold CAKE evaluation without concept labels."""
-    return _neural_cv(spark, data_dir, "CAKE")
+    return _cross_validate(spark, data_dir, "CAKE")
 
 
 # ---------------------------------------------------------------- single-fold fits and scoring
@@ -188,24 +195,18 @@ def irt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit IRT on every fold, store it per run key, load it back in a second run that skips
-    training, and score the valid rows with both: p_fitted must equal p_reloaded."""
+    """Fit IRT on every fold and score the valid rows with the model in memory, then ask for the model again
+    and score with what the store gives: ``p_fitted`` equals ``p_reloaded`` where ``reused`` is true."""
     from pyspark.sql import functions as F
 
-    from proficio.operators.irt import irt_fit as fit
-    from proficio.operators.irt import irt_predict
     from proficio.operators.splits import build_split
+    from proficio.plans.cross_validation import fit_and_score
     from proficio.session import scratch_folder
-    from proficio.sources.model_store import load_or_fit_irt
     responses, _ = _prepared(spark, data_dir)
     split = pin(build_split(responses, "basic"))
-    train = split.where(F.col("part") == "train").select("fold_n", "user_id", "item_id", F.col("score").alias("y"))
-    valid = split.where(F.col("part") == "valid").select("fold_n", "user_id", "item_id", "score")
-    folder = scratch_folder(spark, "models")
-    run = {"model": "IRT", "run_type": "basic", "dataset": "answer_log"}
-    first, reused_first = load_or_fit_irt(spark, folder, run, lambda: fit(train, ["fold_n"]))
-    second, reused_second = load_or_fit_irt(spark, folder, run, lambda: fit(train, ["fold_n"]))
-    a = irt_predict(valid, first).select("fold_n", "user_id", "item_id", F.col("p").alias("p_fitted"))
-    b = irt_predict(valid, second).select("fold_n", "user_id", "item_id", F.col("p").alias("p_reloaded"))
-    return a.join(b, ["fold_n", "user_id", "item_id"]).withColumn("reused", F.lit(reused_second)) \
-        .withColumn("first_reused", F.lit(reused_first))
+    store = Store(scratch_folder(spark, "models"), "answer_log")
+    pair = ["fold_n", "user_id", "item_id"]
+    (_, fitted, first_reused), (_, reloaded, reused) = (fit_and_score("IRT", split, ["fold_n"], store=store) for _ in range(2))
+    return fitted.select(*pair, F.col("p").alias("p_fitted")).join(
+        reloaded.select(*pair, F.col("p").alias("p_reloaded")), pair).withColumns(
+        {"reused": F.lit(reused), "first_reused": F.lit(first_reused)})

@@ -179,6 +179,21 @@ def multi_skill(spark: SparkSession, data_dir: str) -> Prepared:
     return _stored(spark, data_dir, prepare.prepare_multi_skill, "answer_log")
 
 
+def single_skill(spark: SparkSession, data_dir: str) -> Prepared:
+    """The prepared single-skill log with its item-concept table and dictionaries."""
+    return _stored(spark, data_dir, prepare.prepare_single_skill, "skill_log")
+
+
+def quiz(spark: SparkSession, data_dir: str) -> Prepared:
+    """The prepared quiz answers with their item-concept table and dictionaries."""
+    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects")
+
+
+def topic_catalogue(spark: SparkSession, data_dir: str) -> Prepared:
+    """The prepared named-exercise attempts with their item-concept table and dictionaries."""
+    return _stored(spark, data_dir, prepare.prepare_topic_catalogue, "exercise_attempts", "exercise_catalogue")
+
+
 def prepare_multi_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the multi-skill answer log."""
     return multi_skill(spark, data_dir).responses
@@ -186,22 +201,22 @@ def prepare_multi_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_single_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the single-skill log, repeated answers kept."""
-    return _stored(spark, data_dir, prepare.prepare_single_skill, "skill_log").responses
+    return single_skill(spark, data_dir).responses
 
 
 def prepare_quiz_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the three quiz sources."""
-    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects").responses
+    return quiz(spark, data_dir).responses
 
 
 def prepare_topic_catalogue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared responses of the named-exercise attempts, item ids in catalogue order."""
-    return _stored(spark, data_dir, prepare.prepare_topic_catalogue, "exercise_attempts", "exercise_catalogue").responses
+    return topic_catalogue(spark, data_dir).responses
 
 
 def align_q_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quiz item-concept table cut to prepared questions, in dense item ids."""
-    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects").item_concepts
+    return quiz(spark, data_dir).item_concepts
 
 
 def restore_raw_ids(spark: SparkSession, data_dir: str) -> DataFrame:

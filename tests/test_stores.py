@@ -3,11 +3,14 @@ by new keys, and nothing stored is overwritten."""
 
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from proficio.operators import splits
+from proficio.operators import irt, neural, splits
 from proficio.operators.splits import build_split
 from proficio.plans import prepare, prepare_jobs, split_jobs
+from proficio.plans.cross_validation import Store, cross_validate
 from proficio.sources.store import append_new, data_tag, store_prepared, store_split
 from proficio.sources.tables import read_table
 
@@ -71,3 +74,20 @@ def test_changed_data_has_another_tag(spark):
     rows = spark.range(10).withColumn("x", F.lit("a"))
     assert data_tag(rows) == data_tag(rows.orderBy(F.desc("id")))
     assert data_tag(rows) != data_tag(rows.union(rows.limit(1))) != data_tag(rows.withColumn("x", F.lit("b")))
+
+
+@pytest.mark.parametrize("model", ["IRT", "KaNCD"])
+def test_a_second_cross_validation_loads_its_models(spark, tmp_path, monkeypatch, model):
+    answers = spark.createDataFrame([(u, i, (u * i + i) % 2) for u in range(8) for i in range(12)], "user_id long, item_id long, score int")
+    concepts = spark.createDataFrame([(i, i % 3) for i in range(12)], "item_id long, concept_id int")
+    store = Store(str(tmp_path), "answers")
+    args = {"store": store} if model == "IRT" else {"store": store, "item_concepts": concepts, "epochs": 1, "dim": 2}
+    metrics = ["fold_n", "n_train", "n_test", "n_valid", "acc", "auc", "mae", "rmse"]
+    first = cross_validate(answers, model, **args).toPandas()
+    monkeypatch.setattr(irt, "irt_fit", None)
+    monkeypatch.setattr(neural, "fit", None)
+    again = cross_validate(answers, model, **args).toPandas()
+    pd.testing.assert_frame_equal(first[metrics], again[metrics])
+    assert len(first) == 5 and first.seconds.notna().all()
+    # one row per fold for the training run and one for the reuse
+    assert sorted((r.fold_n, r.reused) for r in spark.read.parquet(store.ledger).collect()) == [(f, r) for f in range(5) for r in (False, True)]
