@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +90,55 @@ def _neural_fold_zero(spark: SparkSession, data_dir: str, kind: str, **fit_args)
     return model, valid, prepared
 
 
+def score_pairs(responses: DataFrame, pairs: DataFrame, item_concepts: DataFrame, n_concepts: int, folder: str, **fit_args) -> DataFrame:
+    """Train the three neural models on all ``responses``, store them below ``folder``, and score ``pairs`` twice:
+    with the model at hand (``p_trained``), and with the one that a second request gets (``p_reloaded``, ``reused``).
+
+    Both tables have ``user_id`` and ``item_id``; ids without a response are scored from
+    initial values and flagged ``is_cold``.  Without any response there is nothing to return.
+    """
+    from pyspark.sql import functions as F
+
+    from proficio.operators import neural
+    from proficio.sources.model_store import load_or_fit
+    spark = responses.sparkSession
+    train = responses.select("user_id", "item_id", F.col("score").alias("y"))
+    data = data_tag(train, item_concepts)
+    pairs = pairs.where(F.lit(not train.isEmpty()))
+    scored = []
+    for kind in neural.SPECS:
+        run = {"model": kind, "data": data, "n_concepts": n_concepts} | fit_args
+
+        def fit():
+            return neural.fit(kind, train, item_concepts, n_concepts=n_concepts, **fit_args)
+        trained, _ = load_or_fit(spark, folder, run, fit)
+        stored, reused = load_or_fit(spark, folder, run, fit)
+        first = neural.predict(trained, pairs).drop("is_cold").withColumnRenamed("p", "p_trained")
+        scored.append(neural.predict(stored, first).withColumnRenamed("p", "p_reloaded").withColumns(
+            {"model": F.lit(kind), "reused": F.lit(reused)}))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def score_live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner-problem pair of the live feed scored by the three neural models, trained once on the
+    prepared log, stored, and loaded again."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.encode import apply_keys
+    from proficio.session import scratch_folder
+    prepared = multi_skill(spark, data_dir)
+    pairs = read_table(spark, data_dir, "live_answers").select("user_id", "problem_id").distinct().select(
+        F.col("user_id").alias("raw_user_id"), F.col("problem_id").alias("raw_item_id"))
+    for side in ("user", "item"):
+        pairs = apply_keys(pairs, f"raw_{side}_id", prepared.keys[f"{side}s"], out_col=f"{side}_id", how="left")
+        # ids that preparation dropped get numbers of their own, below zero
+        pairs = pairs.withColumn(f"{side}_id", F.coalesce(f"{side}_id", -1 - F.col(f"raw_{side}_id")))
+    concepts = max(_q_concept_count(spark, data_dir), 1)
+    scored = score_pairs(prepared.responses, pin(pairs), prepared.item_concepts, concepts, scratch_folder(spark, "scoring"))
+    return scored.select("model", F.col("raw_user_id").alias("user_id"), F.col("raw_item_id").alias("problem_id"),
+                         "is_cold", "p_trained", "p_reloaded", "reused")
+
+
 def neural_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and value summaries of NCDM's seeded starting tables: users, items and shared layers."""
     from pyspark.sql import functions as F

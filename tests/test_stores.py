@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from proficio.operators import irt, neural, splits
 from proficio.operators.splits import build_split
-from proficio.plans import prepare, prepare_jobs, split_jobs
+from proficio.plans import model_jobs, prepare, prepare_jobs, split_jobs
 from proficio.plans.cross_validation import Store, cross_validate
 from proficio.sources.store import append_new, data_tag, store_prepared, store_split
 from proficio.sources.tables import read_table
@@ -91,3 +91,14 @@ def test_a_second_cross_validation_loads_its_models(spark, tmp_path, monkeypatch
     assert len(first) == 5 and first.seconds.notna().all()
     # one row per fold for the training run and one for the reuse
     assert sorted((r.fold_n, r.reused) for r in spark.read.parquet(store.ledger).collect()) == [(f, r) for f in range(5) for r in (False, True)]
+
+
+def test_stored_neural_models_score_as_when_trained(spark, tmp_path):
+    answers = spark.createDataFrame([(u, i, (u + i) % 2) for u in range(5) for i in range(6)], "user_id long, item_id long, score int")
+    concepts = spark.createDataFrame([(i, i % 3) for i in range(6)], "item_id long, concept_id int")
+    pairs = spark.createDataFrame([(0, 0), (0, 99), (-7, 1), (-7, 99)], "user_id long, item_id long")
+    rows = model_jobs.score_pairs(answers, pairs, concepts, 3, str(tmp_path), epochs=1).collect()
+    assert len(rows) == 12 and {r.model for r in rows} == {"NCDM", "KaNCD", "CAKE"}
+    for r in rows:
+        assert r.reused and r.is_cold == ((r.user_id, r.item_id) != (0, 0))
+        assert 0 <= r.p_trained <= 1 and abs(r.p_trained - r.p_reloaded) < 1e-9
