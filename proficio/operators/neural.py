@@ -11,22 +11,21 @@ use ``abs(W)`` so the prediction never falls when a proficiency rises.
   ``gmf``, ``ncf1`` or ``ncf2``); hidden layers 256 and 128, tanh.
 * CAKE: as NCDM without the concept mask.
 
-Training is local mini-batch Adam with parameter averaging.  Learners are
-hashed into buckets; each round cogroups a bucket's answers with the
-parameter rows they touch and runs NumPy Adam over them in an Arrow-batched
-kernel.  A learner's vector has one owner bucket and needs no merge; item
-rows are merged by a count-weighted mean, and the shared layers (and concept
-vectors) by a count-weighted mean of fixed-size chunks, then collected and
-shipped with the next round.  Weights therefore depend on the bucket count;
-quality is judged on held-out answers.
+Training is synchronous: a fixed number of Adam steps per epoch, each on the gradient of all
+answers of one slice of the data, whatever its size.  Answers are cut into buckets of bounded
+size; a bucket receives the parameter rows it needs and sends back its gradients, and a sorted
+pass sums them for each parameter row and moves it.  So the number of buckets doesn't change
+the model, and no learner, item or layer is gathered in one group.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 import time
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,10 +35,11 @@ from pyspark.sql import types as T
 
 from proficio.functions.columns import seeded_hash, seeded_normal
 from proficio.functions.joins import join_keys
+from proficio.functions.ordering import number_rows
 from proficio.functions.small import over_rows
 from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
-from proficio.session import ensure_importable, pin
+from proficio.session import ensure_importable, pin, shuffle_partitions
 
 LOG = logging.getLogger("proficio.neural")
 SEED = 7
@@ -180,13 +180,15 @@ def factor_backward(dz, E, P, side, mf_type, h, G):
     return by_entity @ W1[:, :d]
 
 
-def _kept_units(a, dropout, rng):
-    """Dropout factors of the units ``a``, in their precision."""
-    return (rng.random(a.shape, dtype=a.dtype) >= dropout) * a.dtype.type(1 / (1 - dropout))
+def _kept_units(spec: Spec, users, items, dropout: float, rng: np.random.Generator):
+    """Dropout factors of both hidden layers for each answer.  Learner and item pick one of 1,024 drawn
+    patterns, so an answer keeps the same units whatever bucket it is in."""
+    pattern = (np.asarray(users) * 1_000_003 + np.asarray(items)) % 1024
+    return [((rng.random((1024, units), np.float32) >= dropout) / np.float32(1 - dropout))[pattern] for units in spec.hidden]
 
 
-def forward(spec: Spec, P, U, V, disc, M, mf_type, dropout=0.0, rng=None):
-    """Logits of a batch; returns (logits, cache)."""
+def forward(spec: Spec, P, U, V, disc, M, mf_type, kept=(None, None)):
+    """Logits of a batch; returns (logits, cache).  ``kept`` holds the dropout factors of the hidden layers."""
     if spec.latent:
         zu, hu = factor_forward(U, P, "su", mf_type)
         zd, hd = factor_forward(V, P, "sd", mf_type)
@@ -197,10 +199,9 @@ def forward(spec: Spec, P, U, V, disc, M, mf_type, dropout=0.0, rng=None):
     x = e * (su - sd) * M
     A1, A2, A3 = np.abs(P["W1"]), np.abs(P["W2"]), np.abs(P["W3"])
     a1 = _act(x @ A1.T + P["b1"], spec.activation)
-    k1 = _kept_units(a1, dropout, rng) if dropout > 0 else None
+    k1, k2 = kept
     a1d = a1 * k1 if k1 is not None else a1
     a2 = _act(a1d @ A2.T + P["b2"], spec.activation)
-    k2 = _kept_units(a2, dropout, rng) if dropout > 0 else None
     a2d = a2 * k2 if k2 is not None else a2
     logit = (a2d @ A3.T)[:, 0] + P["b3"][0]
     return logit, (su, sd, hu, hd, e, x, a1, a1d, k1, a2, a2d, k2, A1, A2, A3)
@@ -243,46 +244,11 @@ def bce(logit, y):
     return float(np.mean(np.logaddexp(0.0, logit) - y * logit))
 
 
-def _aggregate_rows(idx, grad):
-    """Sum the gradients of repeated rows of a batch: (unique row indices, summed gradients)."""
-    uniq, inv = np.unique(idx, return_inverse=True)
-    g = np.zeros((len(uniq),) + grad.shape[1:], grad.dtype)
-    np.add.at(g, inv, grad)
-    return uniq, g
-
-
-def _adam_in_place(p, m, v, g, step, scale, tmp):
-    """Adam step on a whole shared array without temporaries:
-    p -= step * m / (sqrt(v) / scale + eps) after the moment updates, where
-    ``step`` is lr over the first bias correction and ``scale`` the square root of the second."""
-    m *= BETA1
-    np.multiply(g, 1 - BETA1, out=tmp)
-    m += tmp
-    v *= BETA2
-    np.multiply(g, g, out=tmp)
-    tmp *= 1 - BETA2
-    v += tmp
-    np.sqrt(v, out=tmp)
-    tmp /= scale
-    tmp += ADAM_EPS
-    np.divide(m, tmp, out=tmp)
-    tmp *= step
-    p -= tmp
-
-
-def _adam_apply(vec, m, v, steps, uniq, g, lr):
-    """Adam step on the rows ``uniq`` whose step counts (already advanced) are ``steps``."""
-    m[uniq] = BETA1 * m[uniq] + (1 - BETA1) * g
-    v[uniq] = BETA2 * v[uniq] + (1 - BETA2) * g * g
-    tt = steps.astype(vec.dtype).reshape((-1,) + (1,) * (g.ndim - 1))
-    vec[uniq] -= lr * (m[uniq] / (1 - BETA1 ** tt)) / (np.sqrt(v[uniq] / (1 - BETA2 ** tt)) + ADAM_EPS)
-
-
 # ---------------------------------------------------------------- Spark side
 
 @dataclass
 class NeuralModel:
-    """Fitted tables and shared parameters of one model kind, per run key."""
+    """Fitted tables per run key: ``users(user_id, vec)``, ``items(item_id, vec, disc)`` and the shared layers."""
     kind: str
     keys: list[str]
     width: int
@@ -314,244 +280,186 @@ def _init_vec(seed: int, stage: str, ids: list[str], size: int, sd: float) -> F.
 
 
 def init_tables(spec: Spec, train: DataFrame, keys: list[str], width: int, dim: int, seed: int):
-    """Seeded Xavier-normal user and item tables (with zero Adam moments) and their sds."""
+    """Seeded Xavier-normal user and item tables and their standard deviations."""
     size = _entity_width(spec, width, dim)
-    users = train.select(*keys, "user_id").distinct()
-    items = train.select(*keys, "item_id").distinct()
     n_users = max(train.select("user_id").distinct().count(), 1)
     n_items = max(train.select("item_id").distinct().count(), 1)
     sd = {"user": math.sqrt(2.0 / (n_users + size)), "item": math.sqrt(2.0 / (n_items + size)),
           "disc": math.sqrt(2.0 / (n_items + 1))}
-    zeros = F.array_repeat(F.lit(0.0), size)
-    users = users.select(*keys, "user_id", _init_vec(seed, "user", ["user_id"], size, sd["user"]).alias("vec"),
-                         zeros.alias("m"), zeros.alias("v"), F.lit(0).cast("long").alias("t"))
-    items = items.select(*keys, "item_id", _init_vec(seed, "item", ["item_id"], size, sd["item"]).alias("vec"),
-                         (F.lit(sd["disc"]) * seeded_normal(seed, "disc", "item_id")).alias("disc"),
-                         zeros.alias("m"), zeros.alias("v"), F.lit(0).cast("long").alias("t"),
-                         F.lit(0.0).alias("dm"), F.lit(0.0).alias("dv"))
+    users = train.select(*keys, "user_id").distinct().withColumn("vec", _init_vec(seed, "user", ["user_id"], size, sd["user"]))
+    items = train.select(*keys, "item_id").distinct().withColumns({
+        "vec": _init_vec(seed, "item", ["item_id"], size, sd["item"]),
+        "disc": F.lit(sd["disc"]) * seeded_normal(seed, "disc", "item_id")})
     return users, items, sd
 
 
-def _out_schema(key_fields) -> T.StructType:
-    arr = T.ArrayType(T.DoubleType())
-    return T.StructType(list(key_fields) + [
-        T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
-        T.StructField("cnt", T.LongType()), T.StructField("vec", arr), T.StructField("m", arr),
-        T.StructField("v", arr), T.StructField("t", T.LongType()), T.StructField("disc", T.DoubleType()),
-        T.StructField("dm", T.DoubleType()), T.StructField("dv", T.DoubleType()),
-        T.StructField("loss", T.DoubleType()),
-    ])
+def _parameter_rows(users: DataFrame, items: DataFrame, keys: list[str], layers: np.ndarray) -> DataFrame:
+    """Every trained number as rows ``(keys, kind, id, vec, m, v, t)``: a learner ("u"), an item with its
+    discrimination last ("i"), or a piece of a run's shared layers ("s"), each with its Adam moments.
+    Vectors travel as the bytes of single-precision numbers, which Spark copies without looking at each."""
+    fields = [f for f in users.schema.fields if f.name in keys]
+    schema = T.StructType([*fields, T.StructField("id", T.LongType()), T.StructField("vec", T.ArrayType(T.FloatType()))])
+
+    def pieces(batches):
+        for runs in batches:
+            for start in range(0, len(layers), CHUNK):
+                piece = layers[start:start + CHUNK].astype(np.float32)
+                yield runs[keys].assign(id=start // CHUNK, vec=[piece] * len(runs))
+
+    runs = users.select(*keys, F.lit(0).alias("_run")).distinct().mapInPandas(pieces, schema)
+    rows = reduce(DataFrame.unionByName, [
+        users.select(*keys, F.lit("u").alias("kind"), F.col("user_id").alias("id"), F.col("vec").cast("array<float>")),
+        items.select(*keys, F.lit("i").alias("kind"), F.col("item_id").alias("id"),
+                     F.concat("vec", F.array("disc")).cast("array<float>").alias("vec")),
+        runs.withColumn("kind", F.lit("s"))])
+
+    def pack(batches):
+        for pdf in batches:
+            packed = [np.asarray(vec, np.float32).tobytes() for vec in pdf["vec"]]
+            zeros = [bytes(len(vec)) for vec in packed]
+            yield pdf.assign(vec=packed, m=zeros, v=zeros, t=0)
+
+    ids = [*fields, T.StructField("kind", T.StringType()), T.StructField("id", T.LongType())]
+    packed = [T.StructField(c, T.BinaryType()) for c in ("vec", "m", "v")]
+    return rows.select(*keys, "kind", "id", "vec").mapInPandas(pack, T.StructType([*ids, *packed, T.StructField("t", T.IntegerType())]))
+
+
+def _floats(packed) -> np.ndarray:
+    return np.frombuffer(packed, np.float32)
+
+
+def _entity_table(state: DataFrame, keys: list[str], kind: str, id_col: str) -> DataFrame:
+    """The learners or items among the parameter rows, with ``vec`` as an array."""
+    def unpack(batches):
+        for pdf in batches:
+            yield pdf.assign(vec=[_floats(vec).astype(float) for vec in pdf["vec"]])
+
+    rows = state.where(F.col("kind") == kind).select(*keys, F.col("id").alias(id_col), "vec")
+    return rows.mapInPandas(unpack, T.StructType([*rows.schema.fields[:-1], T.StructField("vec", T.ArrayType(T.DoubleType()))]))
+
 
+def _needed(answers: DataFrame, keys: list[str], lists: DataFrame, n_pieces: int) -> DataFrame:
+    """The parameter rows that each bucket needs in each step, items with their concepts."""
+    place = [*keys, "_bucket", "_step"]
+    users = answers.select(*place, F.lit("u").alias("kind"), F.col("user_id").alias("id")).distinct()
+    items = answers.select(*place, F.lit("i").alias("kind"), "item_id").distinct()
+    items = join_keys(items, lists.select("item_id", "concepts"), ["item_id"], "left").withColumnRenamed("item_id", "id")
+    layers = answers.select(*place).distinct().select(
+        *place, F.lit("s").alias("kind"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_pieces - 1).cast("long"))).alias("id"))
+    return users.unionByName(items, allowMissingColumns=True).unionByName(layers, allowMissingColumns=True)
 
-def _train_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int, mf_type: str,
-                  lr: float, batch_size: int, dropout: float, seed: int, epoch: int, rnd: int):
+
+def _concept_mask(spec: Spec, concepts, width: int) -> np.ndarray:
+    """One row per item: 1 at its concepts, or everywhere for models without a mask."""
+    if not spec.masked:
+        return np.ones((len(concepts), width), np.float32)
+    mask = np.zeros((len(concepts), width), np.float32)
+    for row, known in enumerate(concepts):
+        if known is not None and len(known):
+            mask[row, np.asarray(known, dtype=int)] = 1.0
+    return mask
+
+
+def _gradient_kernel(spec: Spec, shapes, keys: list[str], width: int, mf_type: str, dropout: float, seed: int, epoch: int, step: int):
+    """Gradients of the summed cross-entropy of one bucket's answers, and the sum itself (kind "l")."""
     def run(key, answers: pd.DataFrame, params: pd.DataFrame) -> pd.DataFrame:
-        run_key = tuple(key[:len(keys)])
-        bucket = int(key[len(keys)])
-        flat, fm, fv, ft = shared[run_key]
-        # single precision halves the memory traffic that bounds a step; tables keep doubles
-        P, Pm, Pv = (unflatten(x.astype(np.float32), shapes) for x in (flat, fm, fv))
-        t_shared = ft
-        users = params[params["kind"] == "u"].reset_index(drop=True)
-        items = params[params["kind"] == "i"].reset_index(drop=True)
-        size = next((len(side["vec"].iloc[0]) for side in (users, items) if len(side)), 0)
-
-        def matrix(side: pd.DataFrame, column: str) -> np.ndarray:
-            return np.stack(side[column].to_numpy()).astype(np.float32) if len(side) else np.zeros((0, size), np.float32)
-
-        U, Um, Uv = (matrix(users, c) for c in ("vec", "m", "v"))
-        Ut = users["t"].to_numpy(dtype=np.int64).copy()
-        V, Vm, Vv = (matrix(items, c) for c in ("vec", "m", "v"))
-        Vt = items["t"].to_numpy(dtype=np.int64).copy()
-        disc, dm, dv = (items[c].to_numpy(np.float32, copy=True) for c in ("disc", "dm", "dv"))
-        V_start, disc_start = V.copy(), disc.copy()
-        masks = np.ones((len(items), width), np.float32)
-        if spec.masked:
-            masks[:] = 0.0
-            for r, cs in enumerate(items["concepts"].to_numpy()):
-                if cs is not None and len(cs):
-                    masks[r, np.asarray(cs, dtype=int)] = 1.0
-        u_pos = pd.Index(users["id"].to_numpy()) if len(users) else pd.Index([])
-        i_pos = pd.Index(items["id"].to_numpy()) if len(items) else pd.Index([])
-        buffers = {name: np.empty_like(arr) for name, arr in P.items()}
-        used = np.zeros(len(items), dtype=np.int64)
-        user_used = np.zeros(len(users), dtype=np.int64)
-        losses, batches = 0.0, 0
-        if len(answers) and len(users) and len(items):
-            rng = np.random.default_rng([seed, epoch, rnd, bucket, abs(hash(run_key)) % (2 ** 31)])
-            ui = u_pos.get_indexer(answers["user_id"].to_numpy())
-            ii = i_pos.get_indexer(answers["item_id"].to_numpy())
-            y = answers["y"].to_numpy(np.float32)
-            ok = (ui >= 0) & (ii >= 0)
-            ui, ii, y = ui[ok], ii[ok], y[ok]
-            order = rng.permutation(len(y))
-            np.add.at(used, ii, 1)
-            np.add.at(user_used, ui, 1)
-            for s in range(0, len(order), batch_size):
-                b = order[s:s + batch_size]
-                bu, bi, by = ui[b], ii[b], y[b]
-                logit, cache = forward(spec, P, U[bu], V[bi], disc[bi], masks[bi], mf_type, dropout, rng)
-                losses += bce(logit, by)
-                batches += 1
-                G, dU, dV, dd = backward(spec, P, U[bu], V[bi], disc[bi], masks[bi], by, logit, cache, mf_type)
-                t_shared += 1
-                step, scale = lr / (1 - BETA1 ** t_shared), math.sqrt(1 - BETA2 ** t_shared)
-                for name in P:
-                    _adam_in_place(P[name], Pm[name], Pv[name], G[name], step, scale, buffers[name])
-                uq, gu = _aggregate_rows(bu, dU)
-                Ut[uq] += 1
-                _adam_apply(U, Um, Uv, Ut[uq], uq, gu, lr)
-                iq, gv = _aggregate_rows(bi, dV)
-                _, gd = _aggregate_rows(bi, dd)
-                Vt[iq] += 1
-                _adam_apply(V, Vm, Vv, Vt[iq], iq, gv, lr)
-                _adam_apply(disc, dm, dv, Vt[iq], iq, gd, lr)
-        def rows(values: np.ndarray) -> list:
-            return list(values.astype(float))
-
-        frames = []
-        key_cols = {k: key[j] for j, k in enumerate(keys)}
-        if len(users):
-            frames.append(pd.DataFrame({**key_cols, "kind": "u", "id": users["id"].to_numpy(), "cnt": user_used,
-                                        "vec": rows(U), "m": rows(Um), "v": rows(Uv), "t": Ut,
-                                        "disc": np.nan, "dm": np.nan, "dv": np.nan, "loss": np.nan}))
-        touched = used > 0
-        if touched.any():
-            frames.append(pd.DataFrame({**key_cols, "kind": "i", "id": items["id"].to_numpy()[touched],
-                                        "cnt": used[touched], "vec": rows((V - V_start)[touched]),
-                                        "m": rows(Vm[touched]), "v": rows(Vv[touched]), "t": Vt[touched],
-                                        "disc": (disc - disc_start)[touched].astype(float), "dm": dm[touched].astype(float),
-                                        "dv": dv[touched].astype(float), "loss": np.nan}))
-        if batches:
-            weight = int(used.sum())
-            big = np.concatenate([flatten(P, shapes), flatten(Pm, shapes), flatten(Pv, shapes)]).astype(float)
-            n_chunks = int(math.ceil(len(big) / CHUNK))
-            frames.append(pd.DataFrame({**key_cols, "kind": "s", "id": np.arange(n_chunks), "cnt": weight,
-                                        "vec": [big[c * CHUNK:(c + 1) * CHUNK] for c in range(n_chunks)],
-                                        "m": None, "v": None, "t": t_shared, "disc": np.nan, "dm": np.nan,
-                                        "dv": np.nan, "loss": np.nan}))
-            frames.append(pd.DataFrame({**key_cols, "kind": "l", "id": [0], "cnt": [batches], "vec": None,
-                                        "m": None, "v": None, "t": [0], "disc": np.nan, "dm": np.nan,
-                                        "dv": np.nan, "loss": [losses]}))
-        if not frames:
-            return pd.DataFrame({c: [] for c in [*keys, "kind", "id", "cnt", "vec", "m", "v", "t", "disc",
-                                                 "dm", "dv", "loss"]})
-        return pd.concat(frames, ignore_index=True)
+        if answers.empty:
+            return pd.DataFrame({c: [] for c in [*keys, "kind", "id", "grad"]})
+        users, items, pieces = (params[params["kind"] == kind] for kind in "uis")
+        P = unflatten(_floats(b"".join(pieces.sort_values("id")["vec"])), shapes)
+        U, V = (_floats(b"".join(side["vec"])).reshape(len(side), -1) for side in (users, items))
+        V, disc, mask = V[:, :-1], V[:, -1], _concept_mask(spec, items["concepts"].to_list(), width)
+        # a fixed order of rows, so that rounding repeats
+        answers = answers.sort_values(["user_id", "item_id", "y"])
+        ui = pd.Index(users["id"]).get_indexer(answers["user_id"])
+        ii = pd.Index(items["id"]).get_indexer(answers["item_id"])
+        y = answers["y"].to_numpy(np.float32)
+        kept = _kept_units(spec, answers["user_id"], answers["item_id"], dropout, np.random.default_rng([seed, epoch, step]))
+        G = {name: np.zeros_like(layer) for name, layer in P.items()}
+        dU, dV = np.zeros_like(U), np.zeros((len(V), V.shape[1] + 1), np.float32)
+        loss = 0.0
+        # the second hidden layer of ncf2 holds a vector for each answer and concept
+        block = 256 if spec.latent and mf_type == "ncf2" else 2048
+        for s in range(0, len(y), block):
+            bu, bi, by = ui[s:s + block], ii[s:s + block], y[s:s + block]
+            batch = U[bu], V[bi], disc[bi], mask[bi]
+            logit, cache = forward(spec, P, *batch, mf_type, [units[s:s + block] for units in kept])
+            grads, du, dv, dd = backward(spec, P, *batch, by, logit, cache, mf_type)
+            for name in G:
+                G[name] += grads[name] * len(by)
+            np.add.at(dU, bu, du * len(by))
+            np.add.at(dV, bi, np.column_stack([dv, dd]) * len(by))
+            loss += bce(logit, by) * len(by)
+        flat = flatten(G, shapes)
+        rows = [("u", i, g) for i, g in zip(users["id"], dU)] + [("i", i, g) for i, g in zip(items["id"], dV)]
+        rows += [("s", start // CHUNK, flat[start:start + CHUNK]) for start in range(0, len(flat), CHUNK)]
+        rows.append(("l", epoch, np.array([loss, len(y)], np.float32)))
+        rows = [(kind, i, grad.tobytes()) for kind, i, grad in rows]
+        return pd.DataFrame(rows, columns=["kind", "id", "grad"]).assign(**dict(zip(keys, key)))
+    return run
+
+
+def _adam_step(columns: list[str], n_ids: int, lr: float, layer_lr: float):
+    """Sum the gradients of each parameter row and move it by one Adam step.
+
+    Rows come sorted by their ``n_ids`` identifying columns, the parameter row before its gradients, so
+    memory does not grow with the number of buckets that send gradients.
+    """
+    def run(batches):
+        rows = (row for pdf in batches for row in zip(*(pdf[c] for c in [*columns, "grad"])))
+        moved = []
+        for ids, group in itertools.groupby(rows, key=lambda row: row[:n_ids]):
+            vec = m = v = total = None
+            t = 0
+            for *_, row_vec, row_m, row_v, row_t, grad in group:
+                if grad is None:
+                    vec, m, v, t = _floats(row_vec), _floats(row_m), _floats(row_v), row_t
+                else:
+                    total = _floats(grad).astype(float) if total is None else total + _floats(grad)
+            if ids[-2] == "l":
+                # sums of the loss are kept, not trained
+                vec = m = v = sum(x for x in (vec, total) if x is not None)
+            elif total is not None:
+                t += 1
+                m = BETA1 * m + (1 - BETA1) * total
+                v = BETA2 * v + (1 - BETA2) * total * total
+                rate = layer_lr if ids[-2] == "s" else lr
+                vec = vec - rate * (m / (1 - BETA1 ** t)) / (np.sqrt(v / (1 - BETA2 ** t)) + ADAM_EPS)
+            moved.append((*ids, *(x.astype(np.float32).tobytes() for x in (vec, m, v)), t))
+            if len(moved) == 1024:
+                yield pd.DataFrame(moved, columns=columns)
+                moved = []
+        if moved:
+            yield pd.DataFrame(moved, columns=columns)
     return run
 
 
-def _weighted_arrays(col: str) -> F.Column:
-    """Elementwise sum of cnt * array over the (bucket-bounded) rows of a group."""
-    items = F.collect_list(F.struct(F.col("cnt").cast("double").alias("w"), F.col(col).alias("a")))
-    return F.aggregate(
-        items, F.lit(None).cast("array<double>"),
-        lambda acc, s: F.when(acc.isNull(), F.transform(s["a"], lambda x: x * s["w"]))
-        .otherwise(F.zip_with(acc, s["a"], lambda p, q: p + q * s["w"])))
-
-
-def _sum_arrays(col: str) -> F.Column:
-    """Elementwise sum of the arrays of a group (one per bucket, so a bounded list)."""
-    return F.aggregate(F.collect_list(F.col(col)), F.lit(None).cast("array<double>"),
-                       lambda acc, a: F.when(acc.isNull(), a).otherwise(F.zip_with(acc, a, lambda p, q: p + q)))
-
-
-def _merge_items(out: DataFrame, keys: list[str], old: DataFrame) -> DataFrame:
-    """New item rows: the old values plus the sum of every bucket's change, so an item's
-    learning does not shrink with the number of buckets; Adam moments are count-weighted means."""
-    rows = out.where(F.col("kind") == "i")
-    merged = rows.groupBy(*keys, "id").agg(
-        F.sum("cnt").cast("double").alias("_w"), _sum_arrays("vec").alias("_dvec"),
-        _weighted_arrays("m").alias("_m"), _weighted_arrays("v").alias("_v"), F.max("t").alias("t"),
-        F.sum("disc").alias("_ddisc"), F.sum(F.col("dm") * F.col("cnt")).alias("_dm"),
-        F.sum(F.col("dv") * F.col("cnt")).alias("_dv"))
-
-    def div(c):
-        return F.transform(c, lambda x: x / F.col("_w"))
-
-    merged = merged.select(*keys, F.col("id").alias("item_id"), "_dvec", "_ddisc", div(F.col("_m")).alias("m"),
-                           div(F.col("_v")).alias("v"), "t", (F.col("_dm") / F.col("_w")).alias("dm"),
-                           (F.col("_dv") / F.col("_w")).alias("dv"))
-    base = old.select(*keys, "item_id", F.col("vec").alias("_vec0"), F.col("disc").alias("_disc0"))
-    joined = merged.join(base, [*keys, "item_id"])
-    return joined.select(*keys, "item_id", F.zip_with("_vec0", "_dvec", lambda p, q: p + q).alias("vec"),
-                         (F.col("_disc0") + F.col("_ddisc")).alias("disc"), "m", "v", "t", "dm", "dv")
-
-
-def _merge_users(new_users: DataFrame, keys: list[str], old: DataFrame, hot: DataFrame | None,
-                 n_hot: int) -> DataFrame:
-    """New learner rows.  A learner trained in one bucket takes that bucket's values; a hot
-    learner, whose rows were cut across several buckets, gets the old values plus the sum
-    of every bucket's change, with count-weighted Adam moments, as items do."""
-    if hot is None or n_hot == 0:
-        return new_users.select(*keys, "user_id", "vec", "m", "v", "t")
-    ids = [*keys, "user_id"]
-    single = join_keys(new_users, hot, ids, "left_anti", n_keys=n_hot)
-    pieces = join_keys(new_users, hot, ids, "left_semi", n_keys=n_hot)
-    base = join_keys(old.select(*ids, F.col("vec").alias("_vec0"), F.col("m").alias("_m0"),
-                                F.col("v").alias("_v0")), hot, ids, "left_semi", n_keys=n_hot)
-    merged = pieces.join(base, ids).withColumn(
-        "_dvec", F.zip_with("vec", "_vec0", lambda p, q: p - q)
-    ).groupBy(*ids).agg(
-        F.sum("cnt").cast("double").alias("_w"), _sum_arrays("_dvec").alias("_dvec"),
-        _weighted_arrays("m").alias("_m"), _weighted_arrays("v").alias("_v"), F.max("t").alias("t"),
-        F.first("_vec0").alias("_vec0"), F.first("_m0").alias("_m0"), F.first("_v0").alias("_v0"))
-
-    def mean(c, fallback):
-        return F.when(F.col("_w") > 0, F.transform(c, lambda x: x / F.col("_w"))).otherwise(F.col(fallback))
-
-    merged = merged.select(*ids, F.zip_with("_vec0", "_dvec", lambda p, q: p + q).alias("vec"),
-                           mean(F.col("_m"), "_m0").alias("m"), mean(F.col("_v"), "_v0").alias("v"), "t")
-    return single.select(*ids, "vec", "m", "v", "t").unionByName(merged)
-
-
-def _merge_shared(out: DataFrame, keys: list[str], shared: dict, n_params: int) -> dict:
-    rows = out.where(F.col("kind") == "s").groupBy(*keys, "id").agg(
-        F.sum("cnt").cast("double").alias("_w"), _weighted_arrays("vec").alias("_vec"), F.max("t").alias("t"))
-    # the merged shared parameters have a fixed, model-sized length
-    collected = rows.select(*keys, "id", F.transform("_vec", lambda x: x / F.col("_w")).alias("vec"), "t").toArrow()
-    by_run: dict = {}
-    *run_keys, ids, steps = (collected[c].to_pylist() for c in [*keys, "id", "t"])
-    for r, (vec, part, t) in enumerate(zip(collected["vec"], ids, steps)):
-        by_run.setdefault(tuple(k[r] for k in run_keys), {})[part] = (vec.values.to_numpy(), t)
-    new = dict(shared)
-    for run_key, chunks in by_run.items():
-        big = np.concatenate([chunks[i][0] for i in sorted(chunks)])
-        t = max(c[1] for c in chunks.values())
-        new[run_key] = (big[:n_params], big[n_params:2 * n_params], big[2 * n_params:3 * n_params], int(t))
-    return new
-
-
-def _user_buckets(users: DataFrame, keys: list[str], hot: DataFrame, n_hot: int, home: F.Column,
-                  n_buckets: int) -> DataFrame:
-    """Learner parameter rows with the bucket they train in; a hot learner's row is sent to
-    each bucket that holds one of its pieces."""
-    if not n_hot:
-        return users.withColumn("_bucket", home.cast("int"))
-    with_pieces = join_keys(users, hot, [*keys, "user_id"], "left", n_keys=n_hot)
-    buckets = F.array_distinct(F.transform(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1),
-                                           lambda i: F.pmod(home + i, F.lit(n_buckets)).cast("int")))
-    return with_pieces.withColumn("_bucket", F.explode(buckets)).drop("_pieces")
+def _shared_layers(state: DataFrame, keys: list[str]) -> dict:
+    """The shared layers of every run; their size is that of the model, whatever the data."""
+    pieces: dict = {}
+    for *run, number, vec in state.where("kind = 's'").select(*keys, "id", "vec").toPandas().itertuples(index=False, name=None):
+        pieces.setdefault(tuple(run), {})[number] = _floats(vec)
+    return {run: np.concatenate([found[i] for i in sorted(found)]).astype(float) for run, found in pieces.items()}
 
 
 def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list[str] | None = None,
-        monitor: DataFrame | None = None, n_concepts: int | None = None, epochs: int = 3, lr: float = 0.01,
-        batch_size: int = 32, dropout: float = 0.5, dim: int = 20, mf_type: str = "gmf",
-        buckets: int | None = None, rounds_per_epoch: int | None = None, rows_per_bucket: int = 50_000,
-        seed: int = SEED) -> NeuralModel:
-    """Train ``kind`` on ``train(keys, user_id, item_id, y)``.
+        monitor: DataFrame | None = None, n_concepts: int | None = None, epochs: int = 3, steps_per_epoch: int = 8,
+        lr: float = 0.1, layer_lr: float = 0.005, dropout: float = 0.5, dim: int = 20, mf_type: str = "gmf",
+        rows_per_bucket: int = 32_768, seed: int = SEED) -> NeuralModel:
+    """Train ``kind`` on ``train(keys, user_id, item_id, y)``; rows with a null in these columns take no part.
 
     ``item_concepts(item_id, concept_id)`` gives masks (NCDM, KaNCD) and the
     width K = highest concept in use + 1; CAKE uses ``n_concepts`` (or 128).
     ``monitor`` rows (same columns) are scored after every epoch for the
-    training history.
+    training history.  ``lr`` moves learners and items, ``layer_lr`` the shared layers.
+    ``rows_per_bucket`` bounds the rows of one task and has no influence on the model
+    but for rounding.
     """
-    spec = SPECS[kind]
-    ensure_importable(train.sparkSession)
+    spec, keys, spark = SPECS[kind], keys or [], train.sparkSession
+    ensure_importable(spark)
     if spec.latent and mf_type not in MF_TYPES:
         raise ValueError(f"mf_type must be one of {MF_TYPES}")
-    keys = keys or []
-    spark = train.sparkSession
-    answers = train.select(*keys, "user_id", "item_id", F.col("y").cast("double").alias("y"))
+    answers = train.select(*keys, "user_id", "item_id", F.col("y").cast("double").alias("y")).dropna()
     if item_concepts is not None:
         lists = pin(q_to_lists(item_concepts, "item_id"))
         width_row = lists.select("width").first()
@@ -560,135 +468,76 @@ def fit(kind: str, train: DataFrame, item_concepts: DataFrame | None, keys: list
         lists = spark.createDataFrame([], "item_id long, concepts array<int>, width int")
         q_width = 1
     width = q_width if spec.masked else int(n_concepts or 128)
-    run_keys = [tuple(r[k] for k in keys) for r in answers.select(*keys).distinct().collect()] if keys else [()]
-    rng = np.random.default_rng(seed)
     shapes = shared_shapes(spec, width, dim, mf_type)
-    shared = {}
-    for rk in run_keys:
-        p = init_shared(spec, width, dim, mf_type, rng)
-        flat = flatten(p, shapes)
-        shared[rk] = (flat, np.zeros_like(flat), np.zeros_like(flat), 0)
-    n_params = sum(math.prod(shape) for _, shape in shapes)
+    layers = flatten(init_shared(spec, width, dim, mf_type, np.random.default_rng(seed)), shapes)
+
+    # consecutive learners share a bucket; one with many rows is cut across several
+    numbered = number_rows(answers, keys, ["user_id", "item_id", "y"], "_row", None)
+    answers = pin(numbered.select(
+        *answers.columns, F.floor((F.col("_row") - 1) / rows_per_bucket).alias("_bucket"),
+        F.pmod(seeded_hash(seed, "step", "user_id", "item_id"), F.lit(steps_per_epoch)).alias("_step")))
     users, items, sd = init_tables(spec, answers, keys, width, dim, seed)
-    users, items = pin(users), pin(items)
-    if buckets is None:
-        # buckets follow the data: the largest run is cut into pieces of about rows_per_bucket
-        per_run = answers.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        buckets = max(1, math.ceil(per_run / rows_per_bucket))
-    n_buckets = buckets
-    rounds = max(1, rounds_per_epoch if rounds_per_epoch is not None else (2 if n_buckets > 1 else 1))
-    # a learner with more than rows_per_bucket rows is cut into that many pieces, placed
-    # in consecutive buckets, so no learner puts more than a bucket's rows into one task;
-    # the counts are partial-aggregated, so the hot learner's own count is split too
-    hot = answers.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_rows")) \
-        .where(F.col("_rows") > rows_per_bucket) \
-        .select(*keys, "user_id", F.least(F.ceil(F.col("_rows") / rows_per_bucket), F.lit(n_buckets))
-                .cast("int").alias("_pieces"))
-    hot = hot.cache()
-    n_hot = hot.count()
-    home = F.pmod(F.xxhash64(*keys, "user_id"), F.lit(n_buckets))
-    if n_hot:
-        with_pieces = join_keys(answers, hot, [*keys, "user_id"], "left", n_keys=n_hot)
-        piece = F.pmod(seeded_hash(seed, "piece", *keys, "user_id", "item_id"), F.coalesce("_pieces", F.lit(1)))
-        with_bucket = with_pieces.withColumn("_bucket", F.pmod(home + piece, F.lit(n_buckets)).cast("int")) \
-            .drop("_pieces")
-    else:
-        with_bucket = answers.withColumn("_bucket", home.cast("int"))
-    bucketed = with_bucket.withColumn(
-        "_slice", F.pmod(seeded_hash(seed, "slice", *keys, "user_id", "item_id"), F.lit(rounds)))
-    bucketed = pin(bucketed.repartition(*keys, "_bucket"))
-    key_fields = [f for f in answers.schema.fields if f.name in keys]
-    schema = _out_schema(key_fields)
-    model = NeuralModel(kind, keys, width, dim, mf_type, users, items, lists, shared, sd, seed)
+    state = pin(_parameter_rows(users, items, keys, layers))
+    needed = pin(_needed(answers, keys, lists, math.ceil(len(layers) / CHUNK)))
+
+    ids = [*keys, "kind", "id"]
+    state_columns = [*ids, "vec", "m", "v", "t"]
+    run_fields = [f for f in answers.schema.fields if f.name in keys]
+    grad_schema = T.StructType([*run_fields, T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
+                                T.StructField("grad", T.BinaryType())])
+    # fresh names for the parameters' group keys, so that the two sides of the cogroup share no columns
+    side = {c: f"_p{c}" for c in [*keys, "_bucket"]}
+
+    def model_of(state: DataFrame, history: list) -> NeuralModel:
+        items = _entity_table(state, keys, "i", "item_id")
+        return NeuralModel(
+            kind, keys, width, dim, mf_type,
+            _entity_table(state, keys, "u", "user_id"),
+            items.withColumns({"vec": F.slice("vec", 1, _entity_width(spec, width, dim)), "disc": F.element_at("vec", -1)}),
+            lists, _shared_layers(state, keys) or {(): layers}, sd, seed, history)
+
+    metrics = {}
     for epoch in range(epochs):
-        loss_sum, batch_count = {}, {}
-        for rnd in range(rounds):
-            rows = bucketed.where(F.col("_slice") == rnd)
-            need = rows.select(*keys, "_bucket", "item_id").distinct()
-            item_rows = need.join(model.items, [*keys, "item_id"])
-            item_rows = join_keys(item_rows, lists.select("item_id", "concepts"), ["item_id"], "left")
-            item_rows = item_rows.select(*keys, "_bucket", F.lit("i").alias("kind"), F.col("item_id").alias("id"),
-                                         "vec", "m", "v", "t", "disc", "dm", "dv", "concepts")
-            user_rows = _user_buckets(model.users, keys, hot, n_hot, home, n_buckets).select(
-                                           *keys, "_bucket", F.lit("u").alias("kind"),
-                                           F.col("user_id").alias("id"), "vec", "m", "v", "t",
-                                           F.lit(None).cast("double").alias("disc"),
-                                           F.lit(None).cast("double").alias("dm"),
-                                           F.lit(None).cast("double").alias("dv"),
-                                           F.lit(None).cast("array<int>").alias("concepts"))
-            params = user_rows.unionByName(item_rows)
-            # fresh names for the parameter side's group keys, so the two sides share no columns
-            side_keys = [f"_pk{j}" for j in range(len(keys) + 1)]
-            params = params.select(*[F.col(c).alias(a) for c, a in zip([*keys, "_bucket"], side_keys)],
-                                   *[c for c in params.columns if c not in keys and c != "_bucket"])
-            kernel = _train_kernel(spec, shapes, model.shared, keys, width, mf_type, lr, batch_size, dropout,
-                                   seed, epoch, rnd)
-            out = rows.select(*keys, "_bucket", "user_id", "item_id", "y").groupBy(*keys, "_bucket").cogroup(
-                params.groupBy(*side_keys)).applyInPandas(kernel, schema)
-            # one round's output is used by three merges; cached, not checkpointed, since the
-            # parameter tables below are checkpointed every round and bound the lineage
-            started = time.time()
-            out = out.persist()
-            out.where(F.col("kind") == "l").count()
-            LOG.info("%s epoch %d round %d: kernels %.1f s", kind, epoch, rnd, time.time() - started)
-            started = time.time()
-            new_users = _merge_users(out.where(F.col("kind") == "u").select(
-                *keys, F.col("id").alias("user_id"), "cnt", "vec", "m", "v", "t"), keys, model.users,
-                hot if n_hot else None, n_hot)
-            merged = _merge_items(out, keys, model.items)
-            untouched = model.items.join(merged.select(*keys, "item_id"), [*keys, "item_id"], "left_anti")
-            model.users = pin(new_users)
-            model.items = pin(merged.unionByName(untouched))
-            model.shared = _merge_shared(out, keys, model.shared, n_params)
-            for r in out.where(F.col("kind") == "l").groupBy(*keys).agg(
-                    F.sum("loss").alias("loss"), F.sum("cnt").alias("cnt")).collect():
-                rk = tuple(r[k] for k in keys)
-                loss_sum[rk] = loss_sum.get(rk, 0.0) + r["loss"]
-                batch_count[rk] = batch_count.get(rk, 0) + r["cnt"]
-            out.unpersist()
-            LOG.info("%s epoch %d round %d: merges %.1f s", kind, epoch, rnd, time.time() - started)
-        metrics = {}
         started = time.time()
+        for step in range(steps_per_epoch):
+            params = needed.where(F.col("_step") == step).drop("_step").join(state.select(*ids, "vec"), ids).withColumnsRenamed(side)
+            kernel = _gradient_kernel(spec, shapes, keys, width, mf_type, dropout, seed, epoch, step)
+            grads = answers.where(F.col("_step") == step).drop("_step").groupBy(*keys, "_bucket").cogroup(
+                params.groupBy(*side.values())).applyInPandas(kernel, grad_schema)
+            rows = state.withColumn("grad", F.lit(None).cast("binary")).unionByName(
+                grads.withColumn("t", F.lit(0)), allowMissingColumns=True)
+            rows = rows.repartition(shuffle_partitions(spark), *ids).sortWithinPartitions(*ids, F.col("grad").isNotNull())
+            state = pin(rows.mapInPandas(_adam_step(state_columns, len(ids), lr, layer_lr), state.schema))
+        LOG.info("%s epoch %d: %.1f s", kind, epoch, time.time() - started)
         if monitor is not None:
-            scored = predict(model, monitor.select(*keys, "user_id", "item_id", F.col("y").alias("score")))
+            scored = predict(model_of(state, []), monitor.select(*keys, "user_id", "item_id", F.col("y").alias("score")))
             for r in evaluate(scored, keys, "score", "p").collect():
-                metrics[tuple(r[k] for k in keys)] = r
-        LOG.info("%s epoch %d: monitor %.1f s", kind, epoch, time.time() - started)
-        for rk in run_keys:
-            m = metrics.get(rk)
-            model.history.append(dict(zip(keys, rk), epoch=epoch,
-                                      loss=(loss_sum.get(rk, 0.0) / batch_count[rk]) if batch_count.get(rk) else None,
-                                      acc=m["acc"] if m else None, auc=m["auc"] if m else None,
-                                      mae=m["mae"] if m else None, rmse=m["rmse"] if m else None))
-    # the learner tables are checkpointed every round, so nothing still reads the hot list
-    hot.unpersist()
-    return model
+                metrics[(epoch, *(r[k] for k in keys))] = r
+    history = []
+    # one row per run and epoch
+    for r in state.where("kind = 'l'").orderBy("id", *keys).collect():
+        found = metrics.get((r["id"], *(r[k] for k in keys)))
+        history.append({k: r[k] for k in keys} | {"epoch": r["id"], "loss": float(np.divide(*_floats(r["vec"])))}
+                       | {name: found[name] if found else None for name in ("acc", "auc", "mae", "rmse")})
+    return model_of(state, history)
 
 
 def _predict_kernel(spec: Spec, shapes, shared: dict, keys: list[str], width: int, mf_type: str):
-    params = {rk: unflatten(v[0], shapes) for rk, v in shared.items()}
-
     def run(batches):
+        params = {rk: unflatten(flat, shapes) for rk, flat in shared.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
             out = np.zeros(len(pdf))
             groups = pdf.groupby(keys, sort=False).indices if keys else {(): np.arange(len(pdf))}
             for rk, idx in groups.items():
-                rk = rk if isinstance(rk, tuple) else (rk,)
-                P = params[rk]
-                sub = pdf.iloc[idx]
-                U = np.stack(sub["uvec"].to_numpy())
-                V = np.stack(sub["ivec"].to_numpy())
-                disc = sub["disc"].to_numpy(dtype=float)
-                M = np.ones((len(sub), width))
-                if spec.masked:
-                    M[:] = 0.0
-                    for r, cs in enumerate(sub["concepts"].to_numpy()):
-                        if cs is not None and len(cs):
-                            M[r, np.asarray(cs, dtype=int)] = 1.0
-                logit, _ = forward(spec, P, U, V, disc, M, mf_type)
-                out[idx] = _sig(logit)
+                P = params[rk if isinstance(rk, tuple) else (rk,)]
+                # the second hidden layer of ncf2 holds a vector for each answer and concept
+                for part in np.array_split(idx, math.ceil(len(idx) / 256)):
+                    sub = pdf.iloc[part]
+                    logit, _ = forward(spec, P, np.stack(sub["uvec"].to_numpy()), np.stack(sub["ivec"].to_numpy()),
+                                       sub["disc"].to_numpy(dtype=float), _concept_mask(spec, sub["concepts"].to_list(), width), mf_type)
+                    out[part] = _sig(logit)
             res = pdf.drop(columns=["uvec", "ivec", "disc", "concepts"])
             res["p"] = out
             yield res
@@ -736,14 +585,13 @@ def shared_table(model: NeuralModel) -> DataFrame:
     """The shared layers (and concept vectors) of every run as one row ``(keys, weights)``, for storage."""
     key_fields = [f for f in model.users.schema.fields if f.name in model.keys]
     schema = T.StructType(key_fields + [T.StructField("weights", T.BinaryType())])
-    rows = [(*run_key, bytearray(flat.astype("<f8").tobytes())) for run_key, (flat, *_) in model.shared.items()]
+    rows = [(*run_key, bytearray(flat.astype("<f8").tobytes())) for run_key, flat in model.shared.items()]
     return model.users.sparkSession.createDataFrame(rows, schema)
 
 
 def shared_layers(table: DataFrame, keys: list[str]) -> dict:
-    """The layers in a ``shared_table``, ready to score with; Adam starts anew."""
-    layers = {tuple(r[k] for k in keys): np.frombuffer(r["weights"], "<f8") for r in table.collect()}
-    return {run_key: (flat, np.zeros_like(flat), np.zeros_like(flat), 0) for run_key, flat in layers.items()}
+    """The layers in a ``shared_table``, ready to score with."""
+    return {tuple(r[k] for k in keys): np.frombuffer(r["weights"], "<f8") for r in table.collect()}
 
 
 def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_type: str = "mf",
@@ -774,7 +622,7 @@ def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_ty
 
 
 def _diagnosis_kernel(model: NeuralModel):
-    params = {rk: unflatten(v[0], model.shapes()) for rk, v in model.shared.items()}
+    params = {rk: unflatten(flat, model.shapes()) for rk, flat in model.shared.items()}
     keys, mf_type = model.keys, model.mf_type
 
     def run(batches):

@@ -1,9 +1,11 @@
 """Neural training with one learner holding about a third of all rows: the learner is cut
-across buckets, and the merged model still has one row per learner and learns."""
+across buckets, the model still has one row per learner and learns, and the number of
+buckets makes no difference."""
 
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from proficio.operators import neural
@@ -32,8 +34,7 @@ def test_hot_learner_is_split_and_merged(spark):
     total = df.count()
     hot_rows = df.where("user_id = 0").count()
     assert hot_rows * 3 > total
-    model = neural.fit("CAKE", df, None, ["fold_n"], n_concepts=8, epochs=3, lr=0.02,
-                       buckets=4, rows_per_bucket=200)
+    model = neural.fit("CAKE", df, None, ["fold_n"], n_concepts=8, rows_per_bucket=200)
     users = model.users
     assert users.count() == 60
     assert users.select("user_id").distinct().count() == 60
@@ -48,3 +49,17 @@ def test_hot_learner_is_split_and_merged(spark):
     assert pred.where("p IS NULL OR p <= 0 OR p >= 1").count() == 0
     auc = evaluate(pred, ["fold_n"], "score", "p").first().auc
     assert auc > 0.6
+
+
+@pytest.mark.parametrize("kind", ["NCDM", "KaNCD", "CAKE"])
+def test_the_number_of_buckets_makes_no_difference(spark, kind):
+    df = _answers(spark)
+    concepts = spark.createDataFrame([(i, i % 6) for i in range(40)], "item_id long, concept_id int")
+    pairs = df.select("fold_n", "user_id", "item_id", F.col("y").alias("score"))
+
+    def metrics(rows_per_bucket):
+        model = neural.fit(kind, df, concepts, ["fold_n"], n_concepts=8, epochs=1, rows_per_bucket=rows_per_bucket)
+        return evaluate(neural.predict(model, pairs), ["fold_n"], "score", "p").first()
+
+    one, many = metrics(10_000), metrics(150)
+    assert one.auc == pytest.approx(many.auc, abs=2e-3) and one.rmse == pytest.approx(many.rmse, abs=2e-3)
