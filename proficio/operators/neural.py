@@ -23,6 +23,7 @@ from __future__ import annotations
 import itertools
 import logging
 import math
+import operator
 import time
 from dataclasses import dataclass, field
 from functools import reduce
@@ -598,13 +599,18 @@ def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_ty
                     head: dict | None = None) -> DataFrame:
     """Proficiency of every entity on every concept, tested or not: sigmoid of the interaction
     of the entity vector with the concept vector.  ``mf`` is the inner product; ``gmf`` and
-    ``ncf1`` use a linear head ``head = {"w": [...], "b": float}``.
+    ``ncf1`` use a linear head ``head = {"w": [...], "b": float}``; ``ncf2`` has an inner layer
+    before it, ``W`` (one list of weights per unit) and ``b1``.
 
     The concept table holds one row per concept of the model, a table bounded by the
     model's width, so its vectors are applied to each entity as literals.
     """
     c = concepts.select("concept_id", F.col("vec").alias("_cvec"))
     pairs = over_rows(entities.select(id_col, F.col("vec").alias("_evec")), c, ["concept_id", "_cvec"])
+
+    def sigmoid(x):
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+
     def dot(a, b):
         return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
@@ -616,9 +622,13 @@ def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_ty
     elif mf_type == "ncf1":
         w = F.array(*[F.lit(float(x)) for x in head["w"]])
         z = dot(F.concat("_evec", "_cvec"), w) + F.lit(float(head["b"]))
+    elif mf_type == "ncf2":
+        both = F.concat("_evec", "_cvec")
+        units = [sigmoid(dot(both, F.array(*[F.lit(float(x)) for x in row])) + F.lit(float(b))) for row, b in zip(head["W"], head["b1"])]
+        z = reduce(operator.add, [unit * F.lit(float(w)) for unit, w in zip(units, head["w"])]) + F.lit(float(head["b"]))
     else:
-        raise ValueError("concept_factors in Spark expressions covers mf, gmf and ncf1")
-    return pairs.select(id_col, "concept_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("proficiency"))
+        raise ValueError(f"mf_type must be one of {MF_TYPES}")
+    return pairs.select(id_col, "concept_id", sigmoid(z).alias("proficiency"))
 
 
 def _diagnosis_kernel(model: NeuralModel):

@@ -60,6 +60,31 @@ def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cross_validate(spark, data_dir, "CAKE")
 
 
+def mark_best(runs: DataFrame, choice: str) -> DataFrame:
+    """``runs`` with ``best``: true on all rows of each ``choice`` whose mean auc is the highest; nulls are ignored."""
+    from pyspark.sql import functions as F
+
+    means = runs.groupBy(choice).agg(F.avg("auc").alias("_mean"))
+    highest = means.agg(F.max("_mean")).first()[0]
+    best = F.coalesce(F.col("_mean") == F.lit(highest).cast("double"), F.lit(False))
+    return runs.join(means.select(choice, best.alias("best")), choice)
+
+
+def kancd_form_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold KaNCD evaluation with each interaction form, the one that predicts best marked."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.neural import MF_TYPES
+    from proficio.operators.splits import build_split
+    from proficio.plans.cross_validation import evaluate_runs
+    prepared = multi_skill(spark, data_dir)
+    split = pin(build_split(prepared.responses.select("user_id", "item_id", "score"), "basic"))
+    runs = [evaluate_runs("KaNCD", split, ["fold_n"], prepared.item_concepts, dim=20, mf_type=form)[0].withColumn("form", F.lit(form))
+            for form in MF_TYPES]
+    return mark_best(pin(reduce(DataFrame.unionByName, runs)), "form").select(
+        "form", "fold_n", "n_valid", "acc", "auc", "mae", "rmse", "best")
+
+
 # ---------------------------------------------------------------- single-fold fits and scoring
 
 def _fold_zero(spark: SparkSession, data_dir: str):
