@@ -28,7 +28,7 @@ BASE_KINDS = {
     "hex": ("[0-9a-f]{32,}", 0, 32),
 }
 WEAK_KINDS = {
-    "key": ("(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    "key": ("(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     "endpoint": (r"""[a-z]{2,10}://[^\s"'<>]+|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?![0-9.])""", 0, 1),
 }
 # weak kind -> the kinds that complement it
