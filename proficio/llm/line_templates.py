@@ -3,7 +3,8 @@
 Boilerplate recurs with small changes: a date, a name, a counter.  Each line is
 sorted into a tree of fixed depth: by its number of tokens, then by its leading
 tokens, and last by the templates that leave one stretch of the line open.
-Tokens with digits count as variable anywhere.  A template that occurs in more
+Tokens with digits or without letters count as variable anywhere, and a template
+without enough constant words says nothing: rows of two tables are not copies.  A template that occurs in more
 than one document marks a repeated line; the first document keeps it and the
 others lose it.
 
@@ -18,32 +19,35 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from proficio.session import ensure_importable, pin
 
 _STRETCHES = 4
-_DIGIT = re.compile(rb"[0-9]")
+# UTF-8 bytes that begin a letter; the others begin signs, punctuation and pictures
+_LETTER = rb"A-Za-z\xc3-\xe1\xe3-\xee"
+_VARIABLE = re.compile(rb"[0-9]|(?<!\S)[^\s%b]+(?!\S)" % _LETTER)
 
 
 def line_paths(line: bytes, min_tokens: int = 5, leading: int = 3) -> list[int | None]:
-    """Hashes of a line's tree paths, one for each stretch of tokens that may vary; nulls for a short line."""
+    """Hashes of a line's tree paths, one for each stretch of tokens that may vary; nulls for a line with few constant words."""
     tokens = line.split()
     n = len(tokens)
     if n < min_tokens:
         return [None] * _STRETCHES
-    if _DIGIT.search(line):
-        tokens = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
+    if _VARIABLE.search(line):
+        tokens = [b"<*>" if _VARIABLE.search(token) else token for token in tokens]
+    words, needed = n - tokens.count(b"<*>"), max(min_tokens - 1, (n + 1) // 2)
+    if words < needed:
+        return [None] * _STRETCHES
     start = min(leading, n)
     cuts = [start + (n - start) * i // _STRETCHES for i in range(_STRETCHES + 1)]
+    # a stretch stays closed if the line would keep too few words without it
+    open_ = [(lo, hi) if words - (hi - lo) + tokens[lo:hi].count(b"<*>") >= needed else (n, n) for lo, hi in zip(cuts, cuts[1:])]
     return [xxhash.xxh64_intdigest(b"%d %d %b\n%b" % (n, i, b" ".join(tokens[:lo]), b" ".join(tokens[hi:])))
-            for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
-
-
-def _long_enough(line: Column, min_tokens: int) -> Column:
-    return line.rlike(r"^\s*+(\S++\s++){%d}\S" % (min_tokens - 1))
+            for i, (lo, hi) in enumerate(open_)]
 
 
 def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
@@ -78,8 +82,7 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, with the counts ``n_lines`` and ``n_repeated`` of each text.
 
-    When the repeated lines are gone and only lines under ``min_tokens``
-    tokens would be left of a text, nothing is left of it: the text is empty.
+    Only the repeated lines go.  If nothing but white space is left, the text is empty.
     Null texts stay null with no lines; other columns, order and line ends are
     kept.  The counts replace input columns of the same names.
     """
@@ -89,7 +92,7 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
     rows = docs.withColumns({"_text_digest": F.xxhash64(text_col), "_lines": F.split(text_col, "\n")}).drop(text_col)
     joined = rows.join(found, (F.coalesce(F.col(id_col), F.lit(-1 << 63)) == F.col("_id")) & (F.col("_text_digest") == F.col("_digest")), "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_repeated"), lambda i: F.get("_lines", i))
-    rest = F.when(F.exists(kept, lambda line: _long_enough(line, min_tokens)), F.array_join(kept, "\n")).otherwise("")
+    rest = F.when(F.exists(kept, lambda line: line.rlike(r"(?U)\S")), F.array_join(kept, "\n")).otherwise("")
     result = {
         text_col: F.when(F.col("_repeated").isNull(), F.array_join("_lines", "\n")).otherwise(rest),
         "n_lines": F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long"),

@@ -30,10 +30,19 @@ def test_copies_short_lines_and_odd_rows(spark):
             # the same row twice is one document, and a line twice in one document is not repeated across documents
             (14, "these five words come twice\nthese five words come twice", "", 0, "")] + [(15, "one more row given two times", "", 0, "")] * 2
     got = sorted(cleaned(spark, rows), key=str)
-    expected = [(7, text, 2, 0), (8, "", 2, 1), (9, "Yes.\nanother line that only this text has", 3, 1), (None, None, 0, 0), (10, "", 1, 0),
+    expected = [(7, text, 2, 0), (8, "Yes.", 2, 1), (9, "Yes.\nanother line that only this text has", 3, 1), (None, None, 0, 0), (10, "", 1, 0),
                 (11, "Yes.\n\n", 3, 0), (12, "Yes.\n\n", 3, 0), (13, rows[7][1], 2, 0), (14, rows[8][1], 2, 0)] + [(15, rows[9][1], 1, 0)] * 2
     assert got == sorted(expected, key=str)
 
 
+def test_only_repeated_lines_go(spark):
+    footer = "this footer stands below all of our pages"
+    rows = [(1, f"one text of some words here\n{footer}"), (2, f"春はあけぼの。\nやうやう白くなりゆく山ぎは\n{footer}"), (3, f"Roses are red\n\nViolets are blue\n{footer}"),
+            (4, f" \n{footer}\n\u3000"), (5, "| 1 | 2.5 | 30 |\n10 20 30 40 50 60"), (6, "| 7 | 8.5 | 90 |\n11 21 31 41 51 61")]
+    got = {r[0]: r[1] for r in cleaned(spark, [(*r, "", 0, "") for r in rows])}
+    assert got == {i: text for i, text in rows if i not in (2, 3, 4)} | {
+        2: "春はあけぼの。\nやうやう白くなりゆく山ぎは", 3: "Roses are red\n\nViolets are blue", 4: ""}
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == []
