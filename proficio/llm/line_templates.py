@@ -8,6 +8,13 @@ without enough constant words says nothing: rows of two tables are not copies.
 than one document marks a repeated line; the first document keeps it and the
 others lose it.
 
+Lines may also vary in several places.  Among the lines of one length and beginning,
+the words that few others have at their position are the variable ones, up to a quarter
+of the line; lines that agree in all the rest share a template.
+
+Short lines recur by chance, so they count as repeated only as they stand, and
+only if many documents hold them.
+
 The tree is never built in one place.  A path from root to leaf is a hash, so
 parsing a line costs the same however many templates there are, a leaf is an
 aggregate over its hash, and no two lines are ever compared.
@@ -16,6 +23,7 @@ aggregate over its hash, and no two lines are ever compared.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -25,60 +33,128 @@ from pyspark.sql.functions import arrow_udf
 
 from proficio.session import ensure_importable, pin
 
+_PATH = pa.list_(pa.struct([("at", pa.int32()), ("path", pa.int64())]))
+_PARSED = pa.struct([("paths", pa.list_(pa.int64())), ("short", _PATH), ("nodes", pa.list_(pa.struct([
+    ("at", pa.int32()), ("node", pa.int64()), ("may_vary", pa.int32()), ("numbers", pa.list_(pa.int16()))])))])
+
 _STRETCHES = 4
+_NO_PATHS = [None] * _STRETCHES
+# a line of so many bytes does not recur by chance, however few its tokens
+_LONG = 40
 # UTF-8 bytes that begin a letter; the others begin signs, punctuation and pictures
 _LETTER = rb"A-Za-z\xc3-\xe1\xe3-\xee"
-_VARIABLE = re.compile(rb"[0-9]|(?<!\S)[^\s%b]+(?!\S)" % _LETTER)
+_DIGIT = re.compile(rb"[0-9]")
+_SIGNS = re.compile(rb"\s[^\s%b]+(?!\S)" % _LETTER)
+_VARIABLE = re.compile(rb"[0-9]|^[^%b]+$" % _LETTER)
 
 
-def line_paths(line: bytes, min_tokens: int = 5, leading: int = 3) -> list[int | None]:
-    """Hashes of a line's tree paths, one for each stretch of tokens that may vary; nulls for a line with few constant words."""
+def line_paths(line: bytes, min_tokens: int = 5, leading: int = 3) -> tuple[list[int | None], int | None, tuple | None]:
+    """The tree paths of a line: ``(paths, short, node)``.
+
+    ``paths`` has a hash for each stretch of tokens that may vary, or one of the whole
+    line and nulls if it has few constant words.  Such a line has its hash in ``short`` instead if
+    it is short too.  ``node`` is given for lines that may vary in several places: the hash
+    of length and leading tokens, how many words may vary, and the other tokens as numbers, 0 for variable ones.
+    """
     tokens = line.split()
     n = len(tokens)
-    if n < min_tokens:
-        return [None] * _STRETCHES
-    if _VARIABLE.search(line):
-        tokens = [b"<*>" if _VARIABLE.search(token) else token for token in tokens]
-    words, needed = n - tokens.count(b"<*>"), max(min_tokens - 1, (n + 1) // 2)
-    if words < needed:
-        return [None] * _STRETCHES
+    if not n:
+        return _NO_PATHS, None, None
+    masked = tokens
+    if _DIGIT.search(line) or _SIGNS.search(b" " + line):
+        masked = [b"<*>" if _VARIABLE.search(token) else token for token in tokens]
+    words, needed = n - masked.count(b"<*>"), max(min_tokens - 1, (n + 1) // 2)
+    if n < min_tokens or words < needed:
+        whole = b" ".join(tokens)
+        path = xxhash.xxh64_intdigest(whole)
+        return ([path, *_NO_PATHS[1:]], None, None) if len(whole) >= _LONG else (_NO_PATHS, path, None)
     start = min(leading, n)
     cuts = [start + (n - start) * i // _STRETCHES for i in range(_STRETCHES + 1)]
     # a stretch stays closed if the line would keep too few words without it
-    open_ = [(lo, hi) if words - (hi - lo) + tokens[lo:hi].count(b"<*>") >= needed else (n, n) for lo, hi in zip(cuts, cuts[1:])]
-    return [xxhash.xxh64_intdigest(b"%d %d %b\n%b" % (n, i, b" ".join(tokens[:lo]), b" ".join(tokens[hi:])))
-            for i, (lo, hi) in enumerate(open_)]
-
-
-def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
+    open_ = [(lo, hi) if words - (hi - lo) + masked[lo:hi].count(b"<*>") >= needed else (n, n) for lo, hi in zip(cuts, cuts[1:])]
+    paths = [xxhash.xxh64_intdigest(b"%d %d %b\n%b" % (n, i, b" ".join(masked[:lo]), b" ".join(masked[hi:])))
+             for i, (lo, hi) in enumerate(open_)]
+    may_vary = min(words // 4, words - needed)
+    if may_vary < 2:
+        return paths, None, None
+    # two bytes a token: two words of one node that get the same number only pass for one variable word less
+    numbers = [crc32(token) % 32767 + 1 for token in masked[start:]] if masked is tokens else [
+        0 if token == b"<*>" else crc32(token) % 32767 + 1 for token in masked[start:]]
+    return paths, None, (xxhash.xxh64_intdigest(b"%d %b" % (n, b" ".join(masked[:start]))), may_vary, numbers)
+
+
+def _signed(path: int | None) -> int | None:
+    return path if path is None or path < 1 << 63 else path - (1 << 64)
+
+
+def _recurring(leaves: DataFrame, key: str) -> DataFrame:
+    """The keys that more than one document holds, with the first of these; ``leaves`` has ``first`` and ``last``."""
+    return leaves.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last").select(key, "first")
+
+
+def _varied_lines(lines: DataFrame) -> DataFrame:
+    """``(id, digest, at)`` of lines that equal a line of an earlier document but for a few words anywhere."""
+    lines = lines.withColumn("line", F.xxhash64("node", "numbers"))
+    # nodes with copies of one line only have nothing that varies
+    mixed = lines.groupBy("node").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("id", "line")]).where(
+        "min_id <> max_id AND min_line <> max_line").select("node")
+    # copies of a line are one row from here on
+    different = pin(lines.join(mixed, "node", "left_semi").groupBy("line", "node", "may_vary", "numbers").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"), F.max("id").alias("last")))
+    cells = different.select("line", "node", "may_vary", "copies", F.posexplode("numbers").alias("pos", "number")).where("number <> 0").select(
+        "line", "may_vary", "copies", F.xxhash64("node", "pos", "number").alias("cell"))
+    counted = cells.drop("copies").join(cells.groupBy("cell").agg(F.sum("copies").alias("seen")), "cell")
+    by_line = counted.groupBy("line", "may_vary").agg(F.sort_array(F.collect_list(F.struct("seen", "cell"))).alias("cells"))
+    # the rarest words may vary; those as frequent as the next one may not
+    least = by_line.withColumn("least", F.coalesce(F.get("cells", F.col("may_vary"))["seen"], F.lit(0)))
+    constant = F.sort_array(F.expr("transform(filter(cells, c -> c.seen >= least), c -> c.cell)"))
+    templates = pin(least.select("line", F.xxhash64(constant).alias("template")).join(different.select("line", "node", "first", "last"), "line").select(
+        "line", "first", "last", F.xxhash64("node", "template").alias("template")))
+    found = templates.select("line", "template").join(_recurring(templates, "template"), "template").select("line", "first")
+    return lines.select("id", "digest", "at", "line").join(found, "line").where("id <> first").select("id", "digest", "at")
+
+
+def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, common: int = 10,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the positions of lines whose template an earlier document holds: ``(id, digest, repeated)``.
 
     ``digest`` is a hash of the text.  "Earlier" is by id; rows with the same id
     are one document, and so are all rows without an id, which come first.
-    Lines under ``min_tokens`` tokens recur by chance and are left alone.
-    Documents without repeated lines give no row.
+    Short lines with under ``min_tokens`` tokens or few words count if at least
+    ``common`` documents hold them.  Documents without repeated lines give no row.
     """
     ensure_importable(docs.sparkSession)
 
-    @arrow_udf("array<long>")
-    def paths(texts: pa.Array) -> pa.Array:
-        found = [None if t is None else [p for line in t.encode("utf-8", "replace").split(b"\n") for p in line_paths(line, min_tokens, leading)]
-                 for t in texts.to_pylist()]
-        signed = [None if f is None else [p if p is None or p < 1 << 63 else p - (1 << 64) for p in f] for f in found]
-        return pa.array(signed, pa.list_(pa.int64()))
+    @arrow_udf("struct<paths: array<bigint>, short: array<struct<at: int, path: bigint>>, "
+               "nodes: array<struct<at: int, node: bigint, may_vary: int, numbers: array<smallint>>>>")
+    def parse(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts.to_pylist():
+            row = {"paths": [], "short": [], "nodes": []}
+            for at, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
+                paths, short, node = line_paths(line, min_tokens, leading)
+                row["paths"] += [_signed(path) for path in paths]
+                if short is not None:
+                    row["short"].append((at, _signed(short)))
+                if node:
+                    row["nodes"].append((at, _signed(node[0]), *node[1:]))
+            rows.append(row)
+        return pa.array(rows, _PARSED)
 
     # all paths of a text in one narrow row, so that the texts are parsed once
     parsed = pin(docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
-                             F.xxhash64(text_col).alias("digest"), paths(text_col).alias("paths")))
-    leaves = parsed.select("id", "digest", F.posexplode("paths").alias("at", "path")).where("path IS NOT NULL")
-    recurring = leaves.groupBy("path").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
-        "first <> last").select("path", "first")
-    later = leaves.join(recurring, "path").where("id <> first")
-    return later.groupBy("id", "digest").agg(F.collect_set(F.floor(F.col("at") / _STRETCHES).cast("int")).alias("repeated"))
-
-
-def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
+                             F.xxhash64(text_col).alias("digest"), parse(text_col).alias("found")))
+    leaves = parsed.select("id", "digest", F.posexplode("found.paths").alias("at", "path")).where("path IS NOT NULL").withColumn(
+        "at", F.floor(F.col("at") / _STRETCHES).cast("int"))
+    short, nodes = (parsed.select("id", "digest", F.inline(f"found.{part}")) for part in ("short", "nodes"))
+    recurring = _recurring(leaves.select("path", F.col("id").alias("first"), F.col("id").alias("last")), "path")
+    many = short.select("path", "id").distinct().groupBy("path").agg(F.min("id").alias("first"), F.count("id").alias("n")).where(
+        F.col("n") >= common).select("path", "first")
+    later = [found.join(known, "path").where("id <> first").select("id", "digest", "at") for found, known in ((leaves, recurring), (short, many))]
+    return later[0].union(later[1]).union(_varied_lines(nodes)).groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
+
+
+def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, common: int = 10,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, with the counts ``n_lines`` and ``n_repeated`` of each text.
 
@@ -86,7 +162,7 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
     Null texts stay null with no lines; other columns, order and line ends are
     kept.  The counts replace input columns of the same names.
     """
-    found = repeated_lines(docs, min_tokens, leading, id_col, text_col).select(
+    found = repeated_lines(docs, min_tokens, leading, common, id_col, text_col).select(
         F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeated").alias("_repeated"))
     # split once, below the join: an expression inside a lambda would be split again for every line
     rows = docs.withColumns({"_text_digest": F.xxhash64(text_col), "_lines": F.split(text_col, "\n")}).drop(text_col)

@@ -44,5 +44,22 @@ def test_only_repeated_lines_go(spark):
         2: "春はあけぼの。\nやうやう白くなりゆく山ぎは", 3: "Roses are red\n\nViolets are blue", 4: ""}
 
 
+def test_several_fields_may_vary(spark):
+    line = "Posted by user {} in the group {} yesterday"
+    own = "a text of its own numbered {}"
+    fields = [("Ann", "Travel"), ("Bob", "Books"), ("Ann", "Music"), ("Cid", "Travel")]
+    rows = [(i, line.format(*f) + f"\nonly{i} here{i}", "", 0, "") for i, f in enumerate(fields)]
+    rows += [(9, "Posted by user groups that never say what they want\n" + own, "", 0, ""), (10, "Posted by user Eve who left us all here", "", 0, "")]
+    got = {r[0]: (r[1], r[3]) for r in cleaned(spark, rows)}
+    assert got == {0: (rows[0][1], 0), 9: (rows[4][1], 0), 10: (rows[5][1], 0)} | {i: (f"only{i} here{i}", 1) for i in (1, 2, 3)}
+
+
+def test_short_lines_of_many_documents(spark):
+    rights, sentence = "All rights reserved.", "吾輩は猫である。名前はまだ無い。どこで生れたか頓と見当がつかぬ。"
+    rows = [(i, f"word{i}\n\n{rights}", "", 0, "") for i in range(12)] + [(20, sentence, "", 0, ""), (21, f"{sentence}\n猫", "", 0, "")]
+    got = {r[0]: r[1] for r in cleaned(spark, rows)}
+    assert got == {0: rows[0][1], 20: sentence, 21: "猫"} | {i: f"word{i}\n" for i in range(1, 12)}
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == []
