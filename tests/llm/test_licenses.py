@@ -1,5 +1,5 @@
 from proficio.llm.decontaminate import search_words
-from proficio.llm.licenses import TEMPLATES, align, find_notices, scan_licenses
+from proficio.llm.licenses import TEMPLATES, TEXTS, align, all_templates, find_notices, scan_licenses
 
 
 def test_alignment_is_ordered_and_recursive():
@@ -27,3 +27,19 @@ def test_every_template_finds_itself():
     known = {name: search_words(text) for name, text in TEMPLATES.items()}
     for name, words in known.items():
         assert name in [n["license"] for n in find_notices(words, known, 1.0)]
+
+
+def test_full_texts_headers_and_versions():
+    known = {name: search_words(text) for name, text in all_templates().items()}
+
+    def names(text):
+        return [n["license"] for n in find_notices(search_words(text), known, 0.8)]
+    for name in TEXTS:
+        text = all_templates()[f"{name} text"]
+        assert names(f"Some words before. {text} And some after. {text}") == [f"{name} text"] * 2
+    for name, text in TEMPLATES.items():
+        assert names(f"Some words before. {text}. And some after.") == [name]
+    gnu = "This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as " \
+          "published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."
+    assert names(gnu.format(":", ",", 3)) == ["GPL-3.0 header"] and names(gnu.format(";", ";", 2)) == ["GPL-2.0 header"]
+    assert names("Released under the BSD License") == names(gnu.format(":", ",", 9)) == []
