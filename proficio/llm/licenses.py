@@ -99,12 +99,21 @@ def _runs(words: list[bytes], length: int) -> list:
     return words if length == 1 else list(zip(*(words[i:] for i in range(length))))
 
 
-def find_notices(words: list[bytes], templates: dict[str, list[bytes]], coverage: float) -> list[dict]:
+def first_places(template: list[bytes]) -> dict:
+    """Where each word of a template, or each run of words of a long one, comes first."""
+    places = {}
+    for i, run in enumerate(_runs(template, 1 if len(template) < _SHORT else _RUN)):
+        places.setdefault(run, i)
+    return places
+
+
+def find_notices(words: list[bytes], templates: dict[str, list[bytes]], coverage: float, places: dict[str, dict] | None = None) -> list[dict]:
     """Every place where a template is covered to at least ``coverage``; positions count words, end exclusive.
 
     Only stretches with enough words of a template, or enough runs of words of a long
     one, are aligned, each at most a quarter longer than it, so the work grows with
-    the text and a notice that comes twice is found twice.
+    the text and a notice that comes twice is found twice.  ``places`` has the
+    ``first_places`` of each template, to be made once for many texts.
     """
     found, runs_of = [], {length: _runs(words, length) for length in (1, _RUN)}
     there = {length: set(runs) for length, runs in runs_of.items()}
@@ -112,9 +121,7 @@ def find_notices(words: list[bytes], templates: dict[str, list[bytes]], coverage
         needed, run = -int(-coverage * len(template) // 1), 1 if len(template) < _SHORT else _RUN
         # each missing word breaks at most so many runs as one has words
         least = max(needed - (run - 1) * (len(template) - needed + 1), 1)
-        known = {}
-        for i, words_ in enumerate(_runs(template, run)):
-            known.setdefault(words_, i)
+        known = places[name] if places else first_places(template)
         if run == 1 and len(known.keys() - there[1]) > len(template) - needed or known.keys().isdisjoint(there[run]):
             continue
         telling = [i for i, word in enumerate(template) if word in _TELLING] if run == 1 else []
@@ -157,8 +164,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
     """
     ensure_importable(docs.sparkSession)
     known = {name: search_words(text) for name, text in (templates or all_templates()).items()}
+    places = {name: first_places(words) for name, words in known.items()}
 
     @arrow_udf("array<struct<license: string, coverage: double, start: int, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_notices(search_words(t.as_py()), known, coverage) for t in texts], _FOUND)
+        return pa.array([find_notices(search_words(t.as_py()), known, coverage, places) for t in texts], _FOUND)
     return docs.select(F.col(id_col), scan(text_col).alias("notices"))
