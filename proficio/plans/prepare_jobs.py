@@ -167,31 +167,31 @@ SELECT seq, log_id, reason IS NULL AS accepted, reason FROM v
 """
 
 
-def _stored(spark: SparkSession, data_dir: str, pipeline: Callable, *names: str) -> Prepared:
+def _stored(spark: SparkSession, data_dir: str, pipeline: Callable, settings: prepare.Settings, *names: str) -> Prepared:
     """The output of a preparation pipeline over the named tables, written once for equal data and settings."""
     tables = [read_table(spark, data_dir, name) for name in names]
-    settings = prepare.MOST_ACTIVE.as_dict() | {"tables": names, "data": data_tag(*tables)}
-    return store_prepared(spark, lambda: pipeline(*tables, prepare.MOST_ACTIVE), f"{checkpoint_root(spark)}/prepared", settings)[0]
+    stored_as = settings.as_dict() | {"tables": names, "data": data_tag(*tables)}
+    return store_prepared(spark, lambda: pipeline(*tables, settings), f"{checkpoint_root(spark)}/prepared", stored_as)[0]
 
 
-def multi_skill(spark: SparkSession, data_dir: str) -> Prepared:
+def multi_skill(spark: SparkSession, data_dir: str, settings: prepare.Settings = prepare.MOST_ACTIVE) -> Prepared:
     """The prepared multi-skill answer log with its item-concept table and dictionaries."""
-    return _stored(spark, data_dir, prepare.prepare_multi_skill, "answer_log")
+    return _stored(spark, data_dir, prepare.prepare_multi_skill, settings, "answer_log")
 
 
-def single_skill(spark: SparkSession, data_dir: str) -> Prepared:
+def single_skill(spark: SparkSession, data_dir: str, settings: prepare.Settings = prepare.MOST_ACTIVE) -> Prepared:
     """The prepared single-skill log with its item-concept table and dictionaries."""
-    return _stored(spark, data_dir, prepare.prepare_single_skill, "skill_log")
+    return _stored(spark, data_dir, prepare.prepare_single_skill, settings, "skill_log")
 
 
-def quiz(spark: SparkSession, data_dir: str) -> Prepared:
+def quiz(spark: SparkSession, data_dir: str, settings: prepare.Settings = prepare.MOST_ACTIVE) -> Prepared:
     """The prepared quiz answers with their item-concept table and dictionaries."""
-    return _stored(spark, data_dir, prepare.prepare_quiz, "quiz_answers", "question_subjects")
+    return _stored(spark, data_dir, prepare.prepare_quiz, settings, "quiz_answers", "question_subjects")
 
 
-def topic_catalogue(spark: SparkSession, data_dir: str) -> Prepared:
+def topic_catalogue(spark: SparkSession, data_dir: str, settings: prepare.Settings = prepare.MOST_ACTIVE) -> Prepared:
     """The prepared named-exercise attempts with their item-concept table and dictionaries."""
-    return _stored(spark, data_dir, prepare.prepare_topic_catalogue, "exercise_attempts", "exercise_catalogue")
+    return _stored(spark, data_dir, prepare.prepare_topic_catalogue, settings, "exercise_attempts", "exercise_catalogue")
 
 
 def prepare_multi_skill_log(spark: SparkSession, data_dir: str) -> DataFrame:
