@@ -234,14 +234,15 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-concept proficiency of every learner from NCDM trained on fold 0, with raw learner ids."""
+    """Per-concept proficiency of every learner from NCDM trained on all prepared answers, with raw learner ids."""
     from pyspark.sql import functions as F
 
     from proficio.operators import neural
-    model, _, prepared = _neural_fold_zero(spark, data_dir, "NCDM")
+    responses, prepared = _prepared(spark, data_dir)
+    model = neural.fit("NCDM", responses.withColumnRenamed("score", "y"), pin(prepared.item_concepts))
     users = prepared.keys["users"].select(F.col("dense_id").alias("user_id"), F.col("raw_id").alias("raw_user_id"))
     return neural.diagnosis(model).join(users, "user_id").select(
-        "fold_n", "raw_user_id", "user_id", "concept_id", "proficiency")
+        "raw_user_id", "user_id", "concept_id", "proficiency")
 
 
 def irt_init(spark: SparkSession, data_dir: str) -> DataFrame:
