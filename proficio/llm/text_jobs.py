@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proficio.llm import (credentials, decontaminate, licenses, line_templates, mixing, quality, simhash, token_edits,
-                          vector_search, warc)
+                          token_files, vector_search, warc)
 from proficio.session import scratch_folder
 
 # Documents that score lower are not worth training on.
@@ -105,3 +105,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices of every document with their coverage and place."""
     found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), "notices")
+
+
+def corpus_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in files in the shared scratch folder, read back: place, number and checksum of each one's ids."""
+    folder = scratch_folder(spark, "ids")
+    documents = token_files.write_ids(_table(spark, data_dir, "documents"), folder, end_id=2)
+    found = token_files.read_ids(token_files.with_starts(documents), folder)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
