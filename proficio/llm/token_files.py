@@ -130,6 +130,7 @@ class IdReader:
 # Byte-level tokenizers write bytes as characters: visible ones stand for themselves, the others follow from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _HIDDEN = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BLANK = chr(_HIDDEN[32])
 _SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 # How they cut a text into words, if all its numbers are decimal digits.
 _CUT = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w{_SPACE}]|_)+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -154,12 +155,15 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        as_bytes = word.encode().decode("latin-1").translate(_HIDDEN)
+        if word.isascii() and word.isprintable():
+            as_bytes = word.replace(" ", _BLANK)
+        else:
+            as_bytes = word.encode().decode("latin-1").translate(_HIDDEN)
         self[word] = ids = array("I", [token.id for token in self.model.tokenize(as_bytes)]).tobytes()
         return ids
 
     def ids(self, text: str) -> bytes:
-        if self.by_word and self.numbers.isdisjoint(text) and not any(token in text for token in self.added):
+        if self.by_word and (text.isascii() or self.numbers.isdisjoint(text)) and not any(token in text for token in self.added):
             return b"".join(map(self.__getitem__, _CUT.findall(text)))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
