@@ -53,9 +53,10 @@ def mix_weights(names: list[str | None]) -> list[float]:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of one and a half times the corpus takes from each document."""
-    mix = mixing.plan_mix(_table(spark, data_dir, "documents"), mix_weights)
-    return mix.taken().withColumnRenamed("id", "doc_id")
+    """How many words of each document a mix of one and a half times the corpus has."""
+    docs = _table(spark, data_dir, "documents")
+    mix = mixing.plan_mix(docs, mix_weights, block_words=1024)
+    return mix.taken(mix.texts(docs)).withColumnRenamed("id", "doc_id")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

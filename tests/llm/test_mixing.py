@@ -29,15 +29,15 @@ def test_mix_meets_targets_and_limits(spark):
     rows += [(200, None, "a"), (201, "", None), (202, "w " * 5000, None), (None, "no id", "b"), (203, "again", "c"), (203, "again", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "'x' AS taken", "1 AS size")
     mix = plan_mix(docs, weights, block_words=16, shard_blocks=50)
-    got = mix.taken().collect()
+    got = mix.taken(mix.texts(docs)).collect()
     assert len(got) == len(set(rows))
     assert all(0 <= r.taken <= 2 * r.size for r in got)
     by_source = Counter()
     for r in got:
         by_source[r.source, r.target, r.source_size] += r.taken
     assert sum(t for _, t, _ in by_source) == pytest.approx(1.5 * sum(s for *_, s in by_source))
-    assert all(abs(taken - target) <= 40 for (_, target, _), taken in by_source.items())
-    assert sorted(map(str, plan_mix(docs, weights, block_words=16, shard_blocks=50).taken().collect())) == sorted(map(str, got))
+    assert all(abs(taken - target) <= 0.5 for (_, target, _), taken in by_source.items())
+    assert sorted(map(str, plan_mix(docs, weights, block_words=16, shard_blocks=50).texts(docs).collect())) == sorted(map(str, mix.texts(docs).collect()))
 
     # the texts of the slots are the words that the counts promise, in their order
     texts = mix.texts(docs).collect()
@@ -54,6 +54,21 @@ def test_mix_meets_targets_and_limits(spark):
     assert all(n == 50 for s, n in shards.items() if s < max(shards))
 
 
+@pytest.mark.parametrize("block", [3, 64, 1024])
+def test_small_sources_meet_their_targets(spark, block):
+    sizes = {"a": [3, 7], "b": [500, 0, 900], "c": [1], "d": [150]}
+    rows = [(100 * i + j, "w " * n, name) for i, (name, own) in enumerate(sizes.items()) for j, n in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = plan_mix(docs, weights, block_words=block)
+    got, taken = mix.taken(mix.texts(docs)).collect(), Counter()
+    for r in got:
+        taken[r.source] += r.taken
+        assert r.taken <= 2 * r.size
+    assert taken == {s.name: round(s.target) for s in mix.sources}
+    assert taken["a"] == 20 and taken["c"] == 2
+
+
 def test_empty_table(spark):
-    mix = plan_mix(spark.createDataFrame([], "doc_id long, text string, source string"), weights)
-    assert mix.taken().count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    mix = plan_mix(docs, weights)
+    assert mix.taken(mix.texts(docs)).count() == 0
