@@ -12,12 +12,12 @@ Lines may also vary in several places.  Among the lines of one length and beginn
 the words that few others have at their position are the variable ones, up to a quarter
 of the line; lines that agree in all the rest share a template.
 
-Short lines recur by chance, so they count as repeated only as they stand, and
-only if many documents hold them.
+Short lines and lines with few words count as repeated only as they stand.  A single short token never does: it recurs by chance.
 
 The tree is never built in one place.  A path from root to leaf is a hash, so
 parsing a line costs the same however many templates there are, a leaf is an
-aggregate over its hash, and no two lines are ever compared.
+aggregate over its hash, and no two lines are ever compared.  Most lines are alone in their
+node of length and leading tokens; they go no further down.
 """
 
 from __future__ import annotations
@@ -27,20 +27,18 @@ from zlib import crc32
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from proficio.session import ensure_importable, pin
+from proficio.session import ensure_importable, pin, scratch_folder
 
-_PATH = pa.list_(pa.struct([("at", pa.int32()), ("path", pa.int64())]))
-_PARSED = pa.struct([("paths", pa.list_(pa.int64())), ("short", _PATH), ("nodes", pa.list_(pa.struct([
-    ("at", pa.int32()), ("node", pa.int64()), ("may_vary", pa.int32()), ("numbers", pa.list_(pa.int16()))])))])
+_LINES = "array<struct<at: int, node: bigint, may_vary: smallint, may_open: smallint, numbers: array<smallint>>>"
+_PARSED = pa.list_(pa.struct([("at", pa.int32()), ("node", pa.int64()), ("may_vary", pa.int16()), ("may_open", pa.int16()), ("numbers", pa.list_(pa.int16()))]))
 
 _STRETCHES = 4
-_NO_PATHS = [None] * _STRETCHES
-# a line of so many bytes does not recur by chance, however few its tokens
-_LONG = 40
+_SHORT = 12  # a lone token of fewer bytes recurs by chance
+_NO_ID = -1 << 63
 # UTF-8 bytes that begin a letter; the others begin signs, punctuation and pictures
 _LETTER = rb"A-Za-z\xc3-\xe1\xe3-\xee"
 _DIGIT = re.compile(rb"[0-9]")
@@ -48,43 +46,43 @@ _SIGNS = re.compile(rb"\s[^\s%b]+(?!\S)" % _LETTER)
 _VARIABLE = re.compile(rb"[0-9]|^[^%b]+$" % _LETTER)
 
 
-def line_paths(line: bytes, min_tokens: int = 5, leading: int = 3) -> tuple[list[int | None], int | None, tuple | None]:
-    """The tree paths of a line: ``(paths, short, node)``.
+def _signed(path: int) -> int:
+    return path if path < 1 << 63 else path - (1 << 64)
 
-    ``paths`` has a hash for each stretch of tokens that may vary, or one of the whole
-    line and nulls if it has few constant words.  Such a line has its hash in ``short`` instead if
-    it is short too.  ``node`` is given for lines that may vary in several places: the hash
-    of length and leading tokens, how many words may vary, and the other tokens as numbers, 0 for variable ones.
+
+def parse_line(line: bytes, min_tokens: int = 5, leading: int = 3) -> tuple[int, int, int, list[int]] | None:
+    """``(node, may_vary, may_open, numbers)`` of a line, or nothing if it can't be told from chance.
+
+    ``node`` is the hash of length and leading tokens, and ``numbers`` stand for the other tokens, 0 for variable ones.
+    ``may_vary`` words anywhere may be variable, and a stretch with at most ``may_open`` words may be left open.  A line that counts only as
+    it stands is its own node, without numbers.
     """
     tokens = line.split()
     n = len(tokens)
-    if not n:
-        return _NO_PATHS, None, None
+    if not n or n == 1 and len(tokens[0]) < _SHORT:
+        return None
     masked = tokens
     if _DIGIT.search(line) or _SIGNS.search(b" " + line):
         masked = [b"<*>" if _VARIABLE.search(token) else token for token in tokens]
     words, needed = n - masked.count(b"<*>"), max(min_tokens - 1, (n + 1) // 2)
     if n < min_tokens or words < needed:
-        whole = b" ".join(tokens)
-        path = xxhash.xxh64_intdigest(whole)
-        return ([path, *_NO_PATHS[1:]], None, None) if len(whole) >= _LONG else (_NO_PATHS, path, None)
+        return _signed(xxhash.xxh64_intdigest(b" ".join(tokens))), 0, 0, []
     start = min(leading, n)
-    cuts = [start + (n - start) * i // _STRETCHES for i in range(_STRETCHES + 1)]
-    # a stretch stays closed if the line would keep too few words without it
-    open_ = [(lo, hi) if words - (hi - lo) + masked[lo:hi].count(b"<*>") >= needed else (n, n) for lo, hi in zip(cuts, cuts[1:])]
-    paths = [xxhash.xxh64_intdigest(b"%d %d %b\n%b" % (n, i, b" ".join(masked[:lo]), b" ".join(masked[hi:])))
-             for i, (lo, hi) in enumerate(open_)]
-    may_vary = min(words // 4, words - needed)
-    if may_vary < 2:
-        return paths, None, None
     # two bytes a token: two words of one node that get the same number only pass for one variable word less
     numbers = [crc32(token) % 32767 + 1 for token in masked[start:]] if masked is tokens else [
         0 if token == b"<*>" else crc32(token) % 32767 + 1 for token in masked[start:]]
-    return paths, None, (xxhash.xxh64_intdigest(b"%d %b" % (n, b" ".join(masked[:start]))), may_vary, numbers)
+    node = _signed(xxhash.xxh64_intdigest(b"%d %b" % (n, b" ".join(masked[:start]))))
+    return node, min(words // 4, words - needed, 32767), min(words - needed, 32767), numbers
 
 
-def _signed(path: int | None) -> int | None:
-    return path if path is None or path < 1 << 63 else path - (1 << 64)
+def _paths() -> Column:
+    """The leaves of a line: its numbers without one of four stretches; a stretch stays if too few words would be left."""
+    def path(i: int) -> Column:
+        low, high = (F.floor(F.size("numbers") * j / _STRETCHES).cast("int") for j in (i, i + 1))
+        words = F.size(F.filter(F.slice("numbers", low + 1, high - low), lambda number: number != 0))
+        rest = F.concat(F.slice("numbers", F.lit(1), low), F.array(F.lit(-1).cast("smallint")), F.slice("numbers", high + 1, F.size("numbers")))
+        return F.xxhash64("node", F.lit(i), F.when(words <= F.col("may_open"), rest).otherwise(F.col("numbers")))
+    return F.when(F.size("numbers") == 0, F.array("node")).otherwise(F.array(*map(path, range(_STRETCHES))))
 
 
 def _recurring(leaves: DataFrame, key: str) -> DataFrame:
@@ -94,7 +92,7 @@ def _recurring(leaves: DataFrame, key: str) -> DataFrame:
 
 def _varied_lines(lines: DataFrame) -> DataFrame:
     """``(id, digest, at)`` of lines that equal a line of an earlier document but for a few words anywhere."""
-    lines = lines.withColumn("line", F.xxhash64("node", "numbers"))
+    lines = lines.where("may_vary > 1").withColumn("line", F.xxhash64("node", "numbers"))
     # nodes with copies of one line only have nothing that varies
     mixed = lines.groupBy("node").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("id", "line")]).where(
         "min_id <> max_id AND min_line <> max_line").select("node")
@@ -114,65 +112,58 @@ def _varied_lines(lines: DataFrame) -> DataFrame:
     return lines.select("id", "digest", "at", "line").join(found, "line").where("id <> first").select("id", "digest", "at")
 
 
-def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, common: int = 10,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the positions of lines whose template an earlier document holds: ``(id, digest, repeated)``.
 
     ``digest`` is a hash of the text.  "Earlier" is by id; rows with the same id
     are one document, and so are all rows without an id, which come first.
-    Short lines with under ``min_tokens`` tokens or few words count if at least
-    ``common`` documents hold them.  Documents without repeated lines give no row.
+    Documents without repeated lines give no row, and so do null and empty texts.
     """
-    ensure_importable(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_importable(spark)
 
-    @arrow_udf("struct<paths: array<bigint>, short: array<struct<at: int, path: bigint>>, "
-               "nodes: array<struct<at: int, node: bigint, may_vary: int, numbers: array<smallint>>>>")
+    @arrow_udf(_LINES)
     def parse(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            row = {"paths": [], "short": [], "nodes": []}
-            for at, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-                paths, short, node = line_paths(line, min_tokens, leading)
-                row["paths"] += [_signed(path) for path in paths]
-                if short is not None:
-                    row["short"].append((at, _signed(short)))
-                if node:
-                    row["nodes"].append((at, _signed(node[0]), *node[1:]))
-            rows.append(row)
+            lines = ((at, parse_line(line, min_tokens, leading)) for at, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")))
+            rows.append([(at, *line) for at, line in lines if line])
         return pa.array(rows, _PARSED)
 
-    # all paths of a text in one narrow row, so that the texts are parsed once
-    parsed = pin(docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)).alias("id"),
-                             F.xxhash64(text_col).alias("digest"), parse(text_col).alias("found")))
-    leaves = parsed.select("id", "digest", F.posexplode("found.paths").alias("at", "path")).where("path IS NOT NULL").withColumn(
-        "at", F.floor(F.col("at") / _STRETCHES).cast("int"))
-    short, nodes = (parsed.select("id", "digest", F.inline(f"found.{part}")) for part in ("short", "nodes"))
+    # written once, so that the texts are parsed once
+    folder = scratch_folder(spark, "lines")
+    docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_col).alias("digest"),
+                parse(text_col).alias("lines")).write.parquet(folder)
+    lines = spark.read.parquet(folder).select("id", "digest", F.inline("lines"))
+    shared = _recurring(lines.select("node", F.col("id").alias("first"), F.col("id").alias("last")), "node")
+    lines = pin(lines.join(shared.select("node"), "node", "left_semi"))
+    leaves = lines.select("id", "digest", "at", F.explode(F.array_distinct(_paths())).alias("path"))
     recurring = _recurring(leaves.select("path", F.col("id").alias("first"), F.col("id").alias("last")), "path")
-    many = short.select("path", "id").distinct().groupBy("path").agg(F.min("id").alias("first"), F.count("id").alias("n")).where(
-        F.col("n") >= common).select("path", "first")
-    later = [found.join(known, "path").where("id <> first").select("id", "digest", "at") for found, known in ((leaves, recurring), (short, many))]
-    return later[0].union(later[1]).union(_varied_lines(nodes)).groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
+    found = leaves.join(recurring, "path").where("id <> first").select("id", "digest", "at")
+    return found.union(_varied_lines(lines)).groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, common: int = 10,
+def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, counts: bool = True, keep_emptied: bool = True,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, with the counts ``n_lines`` and ``n_repeated`` of each text.
 
-    Only the repeated lines go.  If nothing but white space is left, the text is empty.
-    Null texts stay null with no lines; other columns, order and line ends are
-    kept.  The counts replace input columns of the same names.
+    Only the repeated lines go.  If nothing but white space is left, the text is empty, or
+    the row goes too without ``keep_emptied``.  Null and empty texts stay as they are; other columns, order and line ends are
+    kept.  The counts replace input columns of the same names; without ``counts`` there are none.
     """
-    found = repeated_lines(docs, min_tokens, leading, common, id_col, text_col).select(
-        F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.col("repeated").alias("_repeated"))
-    # split once, below the join: an expression inside a lambda would be split again for every line
-    rows = docs.withColumns({"_text_digest": F.xxhash64(text_col), "_lines": F.split(text_col, "\n")}).drop(text_col)
-    joined = rows.join(found, (F.coalesce(F.col(id_col), F.lit(-1 << 63)) == F.col("_id")) & (F.col("_text_digest") == F.col("_digest")), "left")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_repeated"), lambda i: F.get("_lines", i))
+    found = repeated_lines(docs, min_tokens, leading, id_col, text_col)
+    # the input's columns are put away, so that no name can clash; the text is split once, below the
+    # join: an expression inside a lambda would be split again for every line
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), F.split(text_col, "\n").alias("lines"),
+                       F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_col).alias("digest"))
+    joined = rows.join(found, ["id", "digest"], "left")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated"), lambda i: F.get("lines", i))
     rest = F.when(F.exists(kept, lambda line: line.rlike(r"(?U)\S")), F.array_join(kept, "\n")).otherwise("")
-    result = {
-        text_col: F.when(F.col("_repeated").isNull(), F.array_join("_lines", "\n")).otherwise(rest),
-        "n_lines": F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long"),
-        "n_repeated": F.when(F.col("_repeated").isNull(), 0).otherwise(F.size("_repeated")).cast("long"),
-    }
+    result = {text_col: F.when(F.col("repeated").isNull(), F.array_join("lines", "\n")).otherwise(rest)}
+    if counts:
+        result["n_lines"] = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long")
+        result["n_repeated"] = F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")).cast("long")
     columns = list(dict.fromkeys([*docs.columns, *result]))
-    return joined.select(*[result[c].alias(c) if c in result else F.col(c) for c in columns])
+    out = joined.select(F.col("repeated").isNotNull().alias("changed"), F.struct(*[
+        result[c].alias(c) if c in result else F.col("row")[c].alias(c) for c in columns]).alias("row"))
+    return (out if keep_emptied else out.where(~F.col("changed") | (F.col("row")[text_col] != ""))).select("row.*")

@@ -1,3 +1,5 @@
+import random
+
 from proficio.llm.line_templates import drop_repeated_lines
 
 PROSE = "a long line that is found in no other text of number word{}"
@@ -61,5 +63,50 @@ def test_short_lines_of_many_documents(spark):
     assert got == {0: rows[0][1], 20: sentence, 21: "猫"} | {i: f"word{i}\n" for i in range(1, 12)}
 
 
+def test_short_lines_of_two_documents(spark):
+    rows = [(1, "Read more\nYes.", "", 0, ""), (2, "Yes.\nRead  more\nno", "", 0, "")]
+    assert {r[0]: r[1] for r in cleaned(spark, rows)} == {1: "Read more\nYes.", 2: "Yes.\nno"}
+
+
+def test_equals_comparison_of_all_lines(spark):
+    """Lines that differ in one stretch of a quarter at most, word by word against all lines of earlier documents."""
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in "bcdfgh" for b in ("ab", "el", "im")]
+    base = [[rng.choice(words) for _ in range(rng.choice([3, 8, 11, 16]))] for _ in range(25)]
+    texts = []
+    for i in range(120):
+        lines = []
+        for _ in range(rng.randint(0, 4)):
+            line = list(rng.choice(base))
+            if len(line) > 4 and rng.random() < 0.6:
+                line[rng.randint(3, len(line) - 1)] = f"new{rng.randint(0, 10**9):x}x".translate(str.maketrans("0123456789", "qrstuvwxyz"))
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+
+    def alike(a, b):
+        a, b = a.split(), b.split()
+        return len(a) == len(b) and a[:3] == b[:3] and (a == b or len(a) > 4 and sum(x != y for x, y in zip(a, b)) == 1)
+    expected, earlier = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        must = [at for at, line in enumerate(lines) if line and any(alike(line, e) for e in earlier)]
+        expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in must)
+        earlier += lines
+    got = {r[0]: r[1] for r in cleaned(spark, [(i, text, "", 0, "") for i, text in enumerate(texts)])}
+    assert sum(expected[i] != text for i, text in enumerate(texts)) > 60
+    # lines that vary in several places go too, so what is left may be less, never more
+    assert all(set(got[i].split("\n")) <= set(expected[i].split("\n")) | {""} for i in expected)
+    assert all(line in got[i] for i, text in enumerate(texts) for line in text.split("\n")
+               if line and not any(line.split()[:3] == e.split()[:3] for j in range(i) for e in texts[j].split("\n")))
+
+
+def test_clashing_columns(spark):
+    names = ["_id", "id", "digest", "_digest", "repeated", "lines", "row", "n_lines", "n_repeated", "changed"]
+    docs = spark.createDataFrame([(1, "one line that comes twice here", *names), (2, "one line that comes twice here", *names), (3, "", *names), (4, None, *names)],
+                                 ["doc_id", "text", *names])
+    got = drop_repeated_lines(docs, counts=False, keep_emptied=False).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, "one line that comes twice here", *names), (3, "", *names), (4, None, *names)]
+
+
 def test_empty_table(spark):
     assert cleaned(spark, []) == []
