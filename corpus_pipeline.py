@@ -21,9 +21,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one holds; those of which nothing is left go."""
-    found = line_templates.drop_repeated_lines(docs)
-    return found.where("n_repeated = 0 OR text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that an earlier one holds; those of which nothing is left go.  Null and empty texts stay."""
+    found = line_templates.drop_repeated_lines(docs, counts=False, keep_emptied=False)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any ten-word run of a benchmark item."""
+    """Documents without any ten-word run of a benchmark item; null and empty texts stay."""
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training blocks of 1,024 words in output shards, the sources mixed to their target weights."""
+    """Training blocks of up to 1,024 words in output shards, the sources mixed to their target weights.  Null and empty texts fill no block."""
     return mixing.plan_mix(docs, text_jobs.mix_weights, block_words=1024).texts(docs)
 
 
