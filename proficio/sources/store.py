@@ -136,19 +136,25 @@ def store_split(spark: SparkSession, split: Callable[[], DataFrame], path: str,
     return reader.parquet(f"{folder}/split"), reused
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The ledger at ``path``; one that nobody has written to yet is empty."""
+    return spark.read.schema(columns).parquet(path) if table_complete(spark, path) else spark.createDataFrame([], columns)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Append ``rows`` whose ``key`` is not yet in the ledger at ``path``; create it if absent.
 
     Old rows are never rewritten, so applying the same batch twice adds nothing.
+    With ``partition_by``, some columns of the key, only the partitions that get rows are read.
     Returns the ledger as read back.
     """
     if table_complete(spark, path):
-        ledger = spark.read.schema(rows.schema).parquet(path)
-        new = rows.join(ledger.select(*key).distinct(), key, "left_anti")
-        # materialise the new rows before writing into the folder they were compared with
-        pin(new).write.mode("append").parquet(path)
-    else:
-        rows.write.mode("append").parquet(path)
+        # materialise the rows before writing into the folder they are compared with
+        rows, ledger = pin(rows), spark.read.schema(rows.schema).parquet(path)
+        for column in partition_by or []:
+            ledger = ledger.where(F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()]))
+        rows = pin(rows.join(ledger.select(*key).distinct(), key, "left_anti")).select(*rows.columns)
+    rows.write.mode("append").partitionBy(*partition_by or []).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
