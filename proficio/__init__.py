@@ -7,4 +7,5 @@ prediction quality per learner, fold and experiment.  Every operator takes
 and returns DataFrames.
 """
 
-__version__ = "0.1.0"
+# stored tables are reused only by the version that wrote them
+__version__ = "0.3.0"

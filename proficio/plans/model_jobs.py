@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proficio.plans import prepare
 from proficio.plans.cross_validation import Store, cross_validate
 from proficio.plans.prepare_jobs import multi_skill
-from proficio.session import checkpoint_root, pin
+from proficio.session import pin, store_root
 from proficio.sources.store import data_tag, settings_tag
 from proficio.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _cross_validate(spark: SparkSession, data_dir: str, kind: str, **fit_args) -
     prepared = multi_skill(spark, data_dir)
     responses = prepared.responses.select("user_id", "item_id", "score")
     # the ledger tells versions of the data set apart
-    store = Store(f"{checkpoint_root(spark)}/runs", f"answer_log-{settings_tag({'data': data_tag(responses)})}")
+    store = Store(f"{store_root(spark)}/runs", f"answer_log-{settings_tag({'data': data_tag(responses)})}")
     if kind != "IRT":
         fit_args["item_concepts"] = prepared.item_concepts
     if kind == "CAKE":

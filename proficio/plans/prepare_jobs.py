@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 from proficio.functions.columns import truncated_score
 from proficio.functions.ordering import dense_index
 from proficio.operators import clean, encode, qmatrix
+from proficio.operators.validate import split_validated, validate_answers
 from proficio.plans import prepare
-from proficio.session import checkpoint_root
-from proficio.sources.store import Prepared, data_tag, store_prepared
+from proficio.session import scratch_folder, store_root
+from proficio.sources.store import Prepared, data_tag, store_prepared, write_table
 from proficio.sources.tables import read_table
 
 
+def _written(spark: SparkSession, name: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """The tables as read back from a new folder below the scratch folder, one Parquet table each."""
+    folder = scratch_folder(spark, name)
+    for table, rows in tables.items():
+        write_table(rows, f"{folder}/{table}")
+    return {table: spark.read.schema(rows.schema).parquet(f"{folder}/{table}") for table, rows in tables.items()}
+
+
 def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-skill log projected to (seq, user_id, item_id, score), partial credit truncated."""
     log = read_table(spark, data_dir, "skill_log")
@@ -149,10 +158,13 @@ FROM quiz_answers
 
 
 def validate_answer_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every answer_log row with its verdict: the first failing rule, or null when accepted."""
-    from proficio.operators.validate import validate_answers
-    checked = validate_answers(read_table(spark, data_dir, "answer_log"))
-    return checked.select("seq", "log_id", "accepted", "reason")
+    """Every answer_log row with its verdict: the first failing rule, or null when accepted.
+
+    Accepted rows, and rejected ones with their reason, are written to tables of their own in the scratch folder.
+    """
+    accepted, rejected = split_validated(validate_answers(read_table(spark, data_dir, "answer_log")))
+    kept = _written(spark, "validated", accepted=accepted.withColumn("reason", F.lit(None).cast("string")), rejected=rejected)
+    return kept["accepted"].unionByName(kept["rejected"]).select("seq", "log_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 VALIDATE_ANSWER_LOG_SQL = """
@@ -171,7 +183,7 @@ def _stored(spark: SparkSession, data_dir: str, pipeline: Callable, settings: pr
     """The output of a preparation pipeline over the named tables, written once for equal data and settings."""
     tables = [read_table(spark, data_dir, name) for name in names]
     stored_as = settings.as_dict() | {"tables": names, "data": data_tag(*tables)}
-    return store_prepared(spark, lambda: pipeline(*tables, settings), f"{checkpoint_root(spark)}/prepared", stored_as)[0]
+    return store_prepared(spark, lambda: pipeline(*tables, settings), f"{store_root(spark)}/prepared", stored_as)[0]
 
 
 def multi_skill(spark: SparkSession, data_dir: str, settings: prepare.Settings = prepare.MOST_ACTIVE) -> Prepared:
@@ -235,9 +247,9 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def q_from_skill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-concept table of the multi-skill log: (problem_id, concept_id, token)."""
-    q, _ = qmatrix.q_from_delimited(read_table(spark, data_dir, "answer_log"), "problem_id", "list_skill_ids")
-    return q
+    """Item-concept table of the multi-skill log: (problem_id, concept_id, token).  The dictionary of all tokens is written beside it."""
+    q, tokens = qmatrix.q_from_delimited(read_table(spark, data_dir, "answer_log"), "problem_id", "list_skill_ids")
+    return _written(spark, "skill-lists", dictionary=tokens, item_concepts=q)["item_concepts"]
 
 
 Q_FROM_SKILL_LISTS_SQL = """
@@ -267,9 +279,10 @@ SELECT problem_id, skill_id, concept_id FROM firsts JOIN vocab USING (skill_id)
 
 
 def q_from_subject_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-concept table of the question catalogue, numbered catalogue-wide."""
-    q, _, _ = qmatrix.q_from_list(read_table(spark, data_dir, "question_subjects"), "question_id", "subject_ids")
-    return q
+    """Item-concept table of the question catalogue, numbered catalogue-wide.  The dictionary, and rows whose list can't be read, are
+    written beside it."""
+    q, subjects, unread = qmatrix.q_from_list(read_table(spark, data_dir, "question_subjects"), "question_id", "subject_ids")
+    return _written(spark, "subject-lists", dictionary=subjects, quarantine=unread, item_concepts=q)["item_concepts"]
 
 
 def q_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from proficio.operators.metrics import split_profile as profile_split
 from proficio.operators.profiles import user_coverage as coverage_of
 from proficio.operators.profiles import user_profile as profile_of
 from proficio.plans.prepare_jobs import multi_skill, scored_first_attempts
-from proficio.session import checkpoint_root
+from proficio.session import store_root
 from proficio.sources.store import data_tag, store_split
 
 
@@ -26,7 +26,7 @@ def _split_job(design: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         responses = prepared_responses(spark, data_dir)
         settings = {"design": design, "seed": sp.SEED, "data": data_tag(responses)}
-        split, _ = store_split(spark, lambda: sp.build_split(responses, design), f"{checkpoint_root(spark)}/splits", settings,
+        split, _ = store_split(spark, lambda: sp.build_split(responses, design), f"{store_root(spark)}/splits", settings,
                                T.StructType([*responses.schema.fields, T.StructField("fold_n", T.IntegerType()),
                                              T.StructField("part", T.StringType())]))
         return split.select(*responses.columns, "fold_n", "part")

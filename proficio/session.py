@@ -61,6 +61,18 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_root(spark: SparkSession) -> str:
+    """Folder of the tables that outlast the application: prepared data, splits, models and run ledgers.
+
+    ``spark.proficio.store`` names it; by default it lies beside the checkpoints, below the
+    folder that ``spark.checkpoint.dir`` names.  A local session without either setting keeps its tables with its checkpoints.
+    """
+    def setting(name: str) -> str | None:
+        return spark.conf.get(name, None) or spark.sparkContext.getConf().get(name, None)
+    named, shared = setting("spark.proficio.store"), setting("spark.checkpoint.dir")
+    return (named or (f"{shared.rstrip('/')}/proficio-store" if shared else checkpoint_root(spark))).rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint folder for tables a job writes."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

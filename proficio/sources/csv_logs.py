@@ -1,10 +1,11 @@
 """Headed CSV answer logs and catalogues in their source layouts.
 
 Cells are read as text, the columns a layout needs are selected by name and
-cast to declared types, and rows get a ``seq`` that records file order:
-(file position in the given list, byte offset of the split, row within the
-split), renumbered 0..n-1 by the skew-safe global numbering and pinned, so
-"first" means the same thing on every rerun.
+cast to declared types, and rows get a number that records file order.  Quoted cells may hold
+quotes (doubled) and line breaks, so only a reader that starts at the top of a file knows where
+its records begin: each file is read by one task, and a large log should come in many files.
+Rows are ordered by the place of their path in the given list, then by file name (a path may be a folder),
+then by their place in the file.
 """
 
 from __future__ import annotations
@@ -16,41 +17,46 @@ from pyspark.sql import functions as F
 
 from proficio.functions.ordering import dense_index
 from proficio.session import pin
+from proficio.sources.store import ledger_rows_to_json, path_exists
 
 # Columns of each source layout that the pipelines use, with their declared types.
 LAYOUTS: dict[str, dict[str, str]] = {
     "multi_skill": {"user_id": "bigint", "problem_id": "bigint", "correct": "double", "list_skill_ids": "string"},
     "single_skill": {"problem_id": "bigint", "user_id": "bigint", "correct": "double", "skill_id": "bigint"},
-    "quiz": {"UserId": "bigint", "QuestionId": "bigint", "IsCorrect": "int"},
-    "quiz_catalogue": {"QuestionId": "bigint", "SubjectId": "string"},
-    "named_exercise": {"user_id": "bigint", "correct": "string", "exercise": "string"},
+    "quiz": {"user_id": "bigint", "question_id": "bigint", "is_correct": "int"},
+    "quiz_catalogue": {"question_id": "bigint", "subject_ids": "string"},
+    "named_exercise": {"user_id": "bigint", "correct": "boolean", "exercise": "string"},
     "exercise_catalogue": {"name": "string", "topic": "string"},
 }
+# Doubled quotes, and every blank and line break of a cell as it is.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_log(spark: SparkSession, paths: list[str], layout: str, order_col: str = "seq") -> DataFrame:
-    """Read headed CSV files of one layout; missing files raise before any job runs."""
-    from proficio.sources.store import path_exists
-    columns = LAYOUTS[layout]
+def read_log(spark: SparkSession, paths: list[str], layout: str, order_col: str = "seq", names: dict[str, str] | None = None) -> DataFrame:
+    """Read headed CSV files of one layout, with ``order_col`` as the row number from 0.
+
+    ``names`` maps columns of the layout to other headings.  Missing files and columns raise before any row is read.
+    A cell that doesn't hold the declared type becomes null.
+    """
+    columns, names = LAYOUTS[layout], names or {}
     missing = [p for p in paths if not path_exists(spark, p)]
-    if missing:
-        raise FileNotFoundError(f"missing input files: {missing}")
+    if missing or not paths:
+        raise FileNotFoundError(f"missing input files of layout {layout!r}: {missing}")
     frames = []
     for rank, path in enumerate(paths):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        absent = [c for c in columns if c not in raw.columns]
+        # nothing between two commas is null, while "" is empty text; the reader tells them apart if nulls have a text of their own
+        raw = spark.read.options(multiLine=True, inferSchema=False, nullValue="\0", **CSV_OPTIONS).csv(path)
+        absent = [names.get(c, c) for c in columns if names.get(c, c) not in raw.columns]
         if absent:
             raise ValueError(f"{path} lacks columns {absent} of layout {layout!r}")
+        cells = {c: F.col(f"`{names.get(c, c)}`") for c in columns}
         frames.append(raw.select(
-            *[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c) for c, t in columns.items()],
-            F.lit(rank).alias("_file"), F.input_file_block_start().alias("_block"),
-            F.monotonically_increasing_id().alias("_row")))
+            *[(cells[c] if t == "string" else cells[c].try_cast(t)).alias(c) for c, t in columns.items()],
+            F.lit(rank).alias("_rank"), F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row")))
     rows = reduce(DataFrame.unionByName, frames)
-    numbered = dense_index(pin(rows), ["_file", "_block", "_row"], order_col)
-    return numbered.drop("_file", "_block", "_row")
+    return dense_index(pin(rows), ["_rank", "_file", "_row"], order_col).drop("_rank", "_file", "_row")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table as headed CSV, array cells as JSON text; the path must be new."""
-    from proficio.sources.store import ledger_rows_to_json
-    ledger_rows_to_json(df).write.mode("errorifexists").option("header", True).csv(path)
+    """Export a table as headed CSV that ``read_log`` reads back unchanged, array cells as JSON text; the path must be new."""
+    ledger_rows_to_json(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

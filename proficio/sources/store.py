@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from proficio import __version__
 from proficio.session import pin
 
 
@@ -54,8 +55,8 @@ def table_complete(spark: SparkSession, path: str) -> bool:
 
 
 def settings_tag(settings: dict) -> str:
-    """Short stable tag of a settings dict, used to name the folder of a stored version."""
-    return hashlib.sha1(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:12]
+    """Short stable tag of a settings dict and of this library's version, used to name the folder of a stored version."""
+    return hashlib.sha1(json.dumps([__version__, settings], sort_keys=True).encode()).hexdigest()[:12]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -106,6 +106,26 @@ FOLD_RESULTS = T.StructType([
     T.StructField("performed_at", T.TimestampType()),
 ])
 
+# The learner ledger: what a learner answered in one run, and how well the model predicts them.
+LEARNER_RESULTS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("run_type", T.StringType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("fold_n", T.IntegerType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("share_train", T.DoubleType()),
+    T.StructField("items_train", T.ArrayType(T.LongType())),
+    T.StructField("concepts_train", T.ArrayType(T.IntegerType())),
+    T.StructField("n_valid", T.LongType()),
+    T.StructField("share_valid", T.DoubleType()),
+    T.StructField("items_valid", T.ArrayType(T.LongType())),
+    T.StructField("concepts_valid", T.ArrayType(T.IntegerType())),
+    T.StructField("item_coverage", T.DoubleType()),
+    T.StructField("concept_coverage", T.DoubleType()),
+    *[T.StructField(metric, T.DoubleType()) for metric in ("acc", "auc", "mae", "rmse")],
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "answer_log": ANSWER_LOG,
     "skill_log": SKILL_LOG,
