@@ -136,11 +136,11 @@ def repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, id_co
                 parse(text_col).alias("lines")).write.parquet(folder)
     lines = spark.read.parquet(folder).select("id", "digest", F.inline("lines"))
     shared = _recurring(lines.select("node", F.col("id").alias("first"), F.col("id").alias("last")), "node")
-    lines = pin(lines.join(shared.select("node"), "node", "left_semi"))
-    leaves = lines.select("id", "digest", "at", F.explode(F.array_distinct(_paths())).alias("path"))
+    lines = pin(lines.join(shared.select("node"), "node", "left_semi").withColumn("paths", F.array_distinct(_paths())))
+    leaves = lines.select("id", "digest", "at", F.explode("paths").alias("path"))
     recurring = _recurring(leaves.select("path", F.col("id").alias("first"), F.col("id").alias("last")), "path")
     found = leaves.join(recurring, "path").where("id <> first").select("id", "digest", "at")
-    return found.union(_varied_lines(lines)).groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
+    return found.union(_varied_lines(lines.drop("paths"))).groupBy("id", "digest").agg(F.collect_set("at").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3, counts: bool = True, keep_emptied: bool = True,
@@ -158,7 +158,8 @@ def drop_repeated_lines(docs: DataFrame, min_tokens: int = 5, leading: int = 3,
                        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_col).alias("digest"))
     joined = rows.join(found, ["id", "digest"], "left")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "repeated"), lambda i: F.get("lines", i))
-    rest = F.when(F.exists(kept, lambda line: line.rlike(r"(?U)\S")), F.array_join(kept, "\n")).otherwise("")
+    joined = joined.withColumn("rest", F.when(F.col("repeated").isNotNull(), F.array_join(kept, "\n")))
+    rest = F.when(F.col("rest").rlike(r"(?U)\S"), F.col("rest")).otherwise("")
     result = {text_col: F.when(F.col("repeated").isNull(), F.array_join("lines", "\n")).otherwise(rest)}
     if counts:
         result["n_lines"] = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long")
