@@ -99,6 +99,17 @@ def _with_items(answers: DataFrame, items: DataFrame, keys: list[str]) -> DataFr
     return join_keys(answers, items.select(*keys, "item_id", "a", "b", "c"), [*keys, "item_id"], "inner")
 
 
+def by_dimension(values: pd.Series) -> np.ndarray:
+    """A parameter as one row per item and one column per ability dimension."""
+    return np.stack(values.to_numpy()) if values.dtype == object else values.to_numpy(dtype=float)[:, None]
+
+
+def curves_np(a: np.ndarray, b: np.ndarray, c: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Probability of a right answer per (item, node) for parameters and nodes with one column per ability dimension."""
+    strength = a @ nodes.T - (a * b).sum(axis=1)[:, None]
+    return c[:, None] + (1.0 - c[:, None]) / (1.0 + np.exp(-D * strength))
+
+
 def _likelihood_kernel(thetas: np.ndarray, keys: list[str]):
     """Partial log-likelihood sums of one Arrow batch: one row per learner in the batch,
     with an array over all grid nodes.  Answers clustered by learner keep this near one
@@ -108,11 +119,8 @@ def _likelihood_kernel(thetas: np.ndarray, keys: list[str]):
             if pdf.empty:
                 continue
             codes, uniq = pd.factorize(pd.MultiIndex.from_frame(pdf[[*keys, "user_id"]]))
-            a = pdf["a"].to_numpy(dtype=float)[:, None]
-            b = pdf["b"].to_numpy(dtype=float)[:, None]
-            c = pdf["c"].to_numpy(dtype=float)[:, None]
             y = pdf["y"].to_numpy(dtype=float)[:, None]
-            p = _p_np(a, b, c, thetas[None, :])
+            p = curves_np(by_dimension(pdf["a"]), by_dimension(pdf["b"]), pdf["c"].to_numpy(dtype=float), thetas)
             term = np.nan_to_num(np.log(np.where(y == 1, p, 1.0 - p) + EPS), nan=0.0)
             sums = np.zeros((len(uniq), len(thetas)))
             np.add.at(sums, codes, term)
@@ -126,6 +134,7 @@ def _likelihood_kernel(thetas: np.ndarray, keys: list[str]):
 def likelihood(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``ll`` per (learner, node): sum over the learner's answers of
     y ln(p + eps) + (1 - y) ln(1 - p + eps).  Unanswered items contribute nothing.
+    ``a``, ``b`` and ``theta`` are numbers, or arrays with one value per ability dimension.
 
     After the join with the item parameters, an Arrow-batched kernel evaluates every
     answer at every grid node and sums within the batch per learner (a map-side
@@ -136,7 +145,7 @@ def likelihood(answers: DataFrame, items: DataFrame, grid: DataFrame, keys: list
     ids = [*keys, "user_id"]
     spark = answers.sparkSession
     nodes = sorted(grid.select("node", "theta").collect(), key=lambda r: r.node)  # a small fixed table
-    thetas = np.array([r.theta for r in nodes], dtype=float)
+    thetas = np.array([r.theta for r in nodes], dtype=float).reshape(len(nodes), -1)
     node_ids = F.array(*[F.lit(int(r.node)) for r in nodes])
     joined = _with_items(answers.select(*ids, "item_id", "y"), items, keys)
     fields = {f.name: f for f in answers.schema.fields}
@@ -413,6 +422,18 @@ class IRTModel:
         return irt_predict(pairs, self)
 
 
+def clustered(train: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Two copies of the training answers, in order of learners for likelihoods and of items for expected counts."""
+    # each batch holds few learners (or items); range bounds hold both ids, so one with a third of all answers spans many partitions
+    order = [*keys, "user_id", "item_id"]
+    answers = pin(train.select(*keys, "user_id", "item_id", F.col("y").cast("int").alias("y"))
+                  .repartitionByRange(shuffle_partitions(train.sparkSession), *order).sortWithinPartitions(*order))
+    by_item_order = [*keys, "item_id", "user_id"]
+    by_item = pin(answers.repartitionByRange(shuffle_partitions(train.sparkSession), *by_item_order)
+                  .sortWithinPartitions(*by_item_order))
+    return answers, by_item
+
+
 def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, em_rounds: int = 2,
             m_steps: int = 10, lr: float = 1.0, ability_lr: float = 0.001, epsilon: float = 1e-3,
             seed: int = SEED, init: DataFrame | None = None, prior: DataFrame | None = None,
@@ -425,15 +446,7 @@ def irt_fit(train: DataFrame, keys: list[str] | None = None, nodes: int = 100, e
     """
     keys = keys or []
     spark = train.sparkSession
-    # clustered by learner so each likelihood batch holds few learners; range bounds
-    # include the item, so a learner with a third of all answers spans many partitions
-    order = [*keys, "user_id", "item_id"]
-    answers = pin(train.select(*keys, "user_id", "item_id", F.col("y").cast("int").alias("y"))
-                  .repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order))
-    # a second copy clustered by item for the expected counts, cut across partitions the same way
-    by_item_order = [*keys, "item_id", "user_id"]
-    by_item = pin(answers.repartitionByRange(shuffle_partitions(spark), *by_item_order)
-                  .sortWithinPartitions(*by_item_order))
+    answers, by_item = clustered(train, keys)
     grid = grid if grid is not None else irt_grid(spark, nodes, seed=seed)
     fresh = irt_init(answers, keys, seed)
     if init is not None:

@@ -85,6 +85,21 @@ def kancd_form_choice(spark: SparkSession, data_dir: str) -> DataFrame:
         "form", "fold_n", "n_valid", "acc", "auc", "mae", "rmse", "best")
 
 
+def irt_dimension_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold evaluation of item response theory with one, two and three abilities per learner, the number that predicts best marked."""
+    from pyspark.sql import functions as F
+
+    from proficio.operators.irt_dimensions import fit_abilities, predict_abilities
+    from proficio.operators.metrics import evaluate
+    from proficio.operators.splits import build_split
+    split = pin(build_split(multi_skill(spark, data_dir).responses.select("user_id", "item_id", "score"), "basic"))
+    train, _, valid = _parts(split)
+    runs = [evaluate(predict_abilities(valid, fit_abilities(train, dims, ["fold_n"])), ["fold_n"], "score", "p").withColumn("dims", F.lit(dims))
+            for dims in (1, 2, 3)]
+    return mark_best(pin(reduce(DataFrame.unionByName, runs)), "dims").select(
+        "dims", "fold_n", F.col("n").alias("n_valid"), "acc", "auc", "mae", "rmse", "best")
+
+
 # ---------------------------------------------------------------- single-fold fits and scoring
 
 def _fold_zero(spark: SparkSession, data_dir: str):

@@ -60,6 +60,53 @@ def _cut_q(q: DataFrame, item_col: str, items: DataFrame) -> DataFrame:
     return q.join(mapping, item_col).select("item_id", F.col("concept_id").cast("int").alias("concept_id"))
 
 
+# Each ``*_steps`` function returns what its layout's cleaning steps leave, by step and in order; the last is what is renumbered.
+
+def multi_skill_steps(log: DataFrame, s: Settings) -> dict[str, DataFrame]:
+    """Steps of ``prepare_multi_skill``; from ``first`` on with the truncated ``score``."""
+    steps = {"raw": log.select("seq", "user_id", "problem_id", "correct", "list_skill_ids")}
+    steps["complete"] = drop_incomplete(steps["raw"], ["list_skill_ids", "correct"])
+    firsts = first_attempt(steps["complete"].select("seq", "user_id", "problem_id", "correct"), ["user_id", "problem_id"], "seq")
+    steps["first"] = firsts.select("seq", "user_id", "problem_id", truncated_score("correct").alias("score"))
+    steps["core"] = k_core(steps["first"], "user_id", "problem_id", s.min_per_item, s.min_per_user)
+    steps["capped"] = cap_most_active(steps["core"], "user_id", "problem_id", s.max_users, s.max_items)
+    return steps
+
+
+def _cap_then_core(steps: dict[str, DataFrame], item: str, s: Settings, item_tie: str | None = None) -> dict[str, DataFrame]:
+    steps["capped"] = cap_most_active(steps["first"], "user_id", item, s.max_users, s.max_items, item_tie=item_tie)
+    steps["core"] = k_core(steps["capped"], "user_id", item, s.min_per_item, s.min_per_user)
+    return steps
+
+
+def single_skill_steps(log: DataFrame, s: Settings) -> dict[str, DataFrame]:
+    """Steps of ``prepare_single_skill``."""
+    cols = ["problem_id", "user_id", "correct", "skill_id"]
+    steps = {"raw": log.select("seq", *cols)}
+    steps["complete"] = drop_incomplete(steps["raw"], cols)
+    steps["first"] = first_attempt(steps["complete"], cols, "seq")
+    return _cap_then_core(steps, "problem_id", s)
+
+
+def quiz_steps(quiz: DataFrame, subjects: DataFrame, s: Settings) -> dict[str, DataFrame]:
+    """Steps of ``prepare_quiz``."""
+    steps = {"raw": quiz_rows(quiz).select("answer_id", "file_rank", "user_id", "question_id", "is_correct")}
+    steps["complete"] = drop_incomplete(steps["raw"], ["user_id", "question_id", "is_correct"])
+    steps["catalogued"] = keep_labelled(steps["complete"], subjects, "question_id", "question_id")
+    steps["first"] = first_attempt(steps["catalogued"], ["user_id", "question_id"], ["file_rank", "answer_id"])
+    return _cap_then_core(steps, "question_id", s)
+
+
+def topic_catalogue_steps(attempts: DataFrame, names: DataFrame, s: Settings) -> dict[str, DataFrame]:
+    """Steps of ``prepare_topic_catalogue``; from ``catalogued`` on with the place of the exercise in the catalogue."""
+    catalogue_no = names.select(F.col("name").alias("exercise"), F.col("item_id").alias("catalogue_no"))
+    steps = {"raw": attempts.select("seq", "user_id", "exercise", "correct")}
+    steps["complete"] = drop_incomplete(steps["raw"], ["user_id", "correct", "exercise"])
+    steps["catalogued"] = join_keys(steps["complete"], catalogue_no, ["exercise"], "inner")
+    steps["first"] = first_attempt(steps["catalogued"], ["user_id", "exercise"], "seq")
+    return _cap_then_core(steps, "exercise", s, item_tie="catalogue_no")
+
+
 def prepare_multi_skill(log: DataFrame, settings: Settings | None = None) -> Prepared:
     """Multi-skill log (user_id, problem_id, correct, list_skill_ids, seq).
 
@@ -67,13 +114,7 @@ def prepare_multi_skill(log: DataFrame, settings: Settings | None = None) -> Pre
     the score, take the bipartite core, then cap users and problems, then
     renumber.  Concepts come from the skill lists of the whole log.
     """
-    s = settings or Settings()
-    rows = drop_incomplete(log.select("seq", "user_id", "problem_id", "correct", "list_skill_ids"),
-                           ["list_skill_ids", "correct"])
-    firsts = first_attempt(rows.select("seq", "user_id", "problem_id", "correct"), ["user_id", "problem_id"], "seq")
-    scored = firsts.select("seq", "user_id", "problem_id", truncated_score("correct").alias("score"))
-    core = k_core(scored, "user_id", "problem_id", s.min_per_item, s.min_per_user)
-    capped = cap_most_active(core, "user_id", "problem_id", s.max_users, s.max_items)
+    capped = multi_skill_steps(log, settings or Settings())["capped"]
     capped = capped.withColumnRenamed("user_id", "raw_user_id").withColumnRenamed("problem_id", "raw_item_id")
     out, users, items = _renumber(capped, "raw_user_id", "raw_item_id")
     responses = out.select("user_id", "item_id", "raw_user_id", "raw_item_id", "score", "seq")
@@ -91,12 +132,7 @@ def prepare_single_skill(log: DataFrame, settings: Settings | None = None) -> Pr
     their first row, cap users then problems, take the core, truncate the
     score and renumber.  A pair may keep both a right and a wrong answer.
     """
-    s = settings or Settings()
-    cols = ["problem_id", "user_id", "correct", "skill_id"]
-    rows = drop_incomplete(log.select("seq", *cols), cols)
-    rows = first_attempt(rows, cols, "seq")
-    capped = cap_most_active(rows, "user_id", "problem_id", s.max_users, s.max_items)
-    core = k_core(capped, "user_id", "problem_id", s.min_per_item, s.min_per_user)
+    core = single_skill_steps(log, settings or Settings())["core"]
     scored = core.select("seq", F.col("user_id").alias("raw_user_id"), F.col("problem_id").alias("raw_item_id"),
                          truncated_score("correct").alias("score"))
     out, users, items = _renumber(scored, "raw_user_id", "raw_item_id")
@@ -121,13 +157,7 @@ def prepare_quiz(quiz: DataFrame, subjects: DataFrame, settings: Settings | None
     questions, take the core and renumber.  Concepts are numbered over the
     whole catalogue and cut to surviving questions.
     """
-    s = settings or Settings()
-    rows = quiz_rows(quiz).select("answer_id", "file_rank", "user_id", "question_id", "is_correct")
-    rows = drop_incomplete(rows, ["user_id", "question_id", "is_correct"])
-    rows = keep_labelled(rows, subjects, "question_id", "question_id")
-    firsts = first_attempt(rows, ["user_id", "question_id"], ["file_rank", "answer_id"])
-    capped = cap_most_active(firsts, "user_id", "question_id", s.max_users, s.max_items)
-    core = k_core(capped, "user_id", "question_id", s.min_per_item, s.min_per_user)
+    core = quiz_steps(quiz, subjects, settings or Settings())["core"]
     scored = core.select("answer_id", F.col("user_id").alias("raw_user_id"),
                          F.col("question_id").alias("raw_item_id"), F.col("is_correct").cast("int").alias("score"))
     out, users, items = _renumber(scored, "raw_user_id", "raw_item_id")
@@ -145,14 +175,8 @@ def prepare_topic_catalogue(attempts: DataFrame, catalogue: DataFrame, settings:
     Names are matched exactly (case, white space and Unicode form matter).
     Item ids follow catalogue order, not the alphabet; topics are the concepts.
     """
-    s = settings or Settings()
     q_all, names, topics = q_from_topics(catalogue, "name", "topic", "row_pos")
-    catalogue_no = names.select(F.col("name").alias("exercise"), F.col("item_id").alias("catalogue_no"))
-    rows = drop_incomplete(attempts.select("seq", "user_id", "exercise", "correct"), ["user_id", "correct", "exercise"])
-    rows = join_keys(rows, catalogue_no, ["exercise"], "inner")
-    firsts = first_attempt(rows, ["user_id", "exercise"], "seq")
-    capped = cap_most_active(firsts, "user_id", "exercise", s.max_users, s.max_items, item_tie="catalogue_no")
-    core = k_core(capped, "user_id", "exercise", s.min_per_item, s.min_per_user)
+    core = topic_catalogue_steps(attempts, names, settings or Settings())["core"]
     scored = core.select("seq", F.col("user_id").alias("raw_user_id"), "exercise", "catalogue_no",
                          F.when(F.col("correct"), 1).otherwise(0).alias("score"))
     out, users, items = _renumber(scored, "raw_user_id", "exercise", item_order="catalogue_no")
