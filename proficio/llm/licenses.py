@@ -6,7 +6,9 @@ them are aligned in the same way.  The share of the template that finds its
 place is the coverage; changed names, years and line breaks cost little of it.
 
 The templates are the full texts of common licenses, their standard headers and short
-notices.  Where several fit the same place, the one that explains most of it is given.
+notices.  Where several fit the same place, the one that explains most of it is given;
+words missing from the place and words added to it count against a template, and ties go
+to the earlier place, then to the name.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ TEMPLATES = {
     "AGPL-3.0 header": _GNU.format("Affero General Public License", "3"),
 }
 # Full texts, in files beside this module; "<license> text" is their template.
-TEXTS = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense"]
+TEXTS = ["0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1",
+         "LGPL-3.0", "MIT", "MIT-0", "MPL-2.0", "Unlicense"]
 # Words that tell one license from another; a notice or header without one of its own is another license's.
 _TELLING = set(search_words("Apache MIT BSD GNU GPL Mozilla Affero Lesser CC BY SA ND NC Commons ShareAlike NoDerivatives NonCommercial 1 2 3 4"))
 _SHORT, _RUN = 60, 4
@@ -141,7 +144,9 @@ def find_notices(words: list[bytes], templates: dict[str, list[bytes]], coverage
                     pairs = max(align(template, words[start:start + length]), [(i, j - pairs[0][1]) for i, j in pairs], key=len)
                     end = start + pairs[-1][1] + 1
                     if {i for i, _ in pairs}.issuperset(telling):
-                        found.append((2 * len(pairs) - len(template), {
+                        # words that the template lacks count against it as its missing ones do: they may be another license's terms
+                        added = pairs[-1][1] + 1 - pairs[0][1] - len(pairs)
+                        found.append((2 * len(pairs) - len(template) - added, {
                             "license": name, "coverage": len(pairs) / len(template), "start": start + pairs[0][1], "end": end}))
                     first = max(bisect_left(hits, end), first + 1)
                     continue

@@ -43,3 +43,17 @@ def test_full_texts_headers_and_versions():
           "published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."
     assert names(gnu.format(":", ",", 3)) == ["GPL-3.0 header"] and names(gnu.format(";", ";", 2)) == ["GPL-2.0 header"]
     assert names("Released under the BSD License") == names(gnu.format(":", ",", 9)) == []
+
+
+def test_relatives_are_told_apart():
+    known = {name: search_words(text) for name, text in all_templates().items()}
+
+    def names(text):
+        return [n["license"] for n in find_notices(search_words(text), known, 0.8)]
+    texts = all_templates()
+    for name in ("AGPL-3.0", "GPL-3.0", "BSD-4-Clause", "BSD-3-Clause", "BSD-2-Clause", "MIT-0", "MIT", "0BSD", "ISC"):
+        # made-up changes as authors make them: another holder's name, a lost line, a word put in
+        changed = texts[f"{name} text"].replace("COPYRIGHT HOLDERS", "REGENTS").replace("the organization", "Example Labs and others")
+        lines = changed.splitlines()
+        assert names(f"Copyright 2020 Example Labs\n{changed}") == [f"{name} text"]
+        assert names("\n".join(lines[:-1])) == names(changed.replace("WARRANTIES", "WARRANTIES AT ALL", 1)) == [f"{name} text"]
