@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 from proficio.functions.columns import seeded_hash, seeded_normal
 from proficio.functions.joins import join_keys
 from proficio.functions.ordering import number_rows
-from proficio.functions.small import over_rows
 from proficio.operators.metrics import evaluate
 from proficio.operators.qmatrix import q_to_lists
 from proficio.session import ensure_importable, pin, shuffle_partitions
@@ -595,6 +594,9 @@ def shared_layers(table: DataFrame, keys: list[str]) -> dict:
     return {tuple(r[k] for k in keys): np.frombuffer(r["weights"], "<f8") for r in table.collect()}
 
 
+CONCEPT_BLOCK = 1000
+
+
 def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_type: str = "mf",
                     head: dict | None = None) -> DataFrame:
     """Proficiency of every entity on every concept, tested or not: sigmoid of the interaction
@@ -602,11 +604,15 @@ def concept_factors(entities: DataFrame, concepts: DataFrame, id_col: str, mf_ty
     ``ncf1`` use a linear head ``head = {"w": [...], "b": float}``; ``ncf2`` has an inner layer
     before it, ``W`` (one list of weights per unit) and ``b1``.
 
-    The concept table holds one row per concept of the model, a table bounded by the
-    model's width, so its vectors are applied to each entity as literals.
+    Concepts are dealt to blocks of about ``CONCEPT_BLOCK``, and each entity meets every
+    block once, so any number of concepts will do.
     """
-    c = concepts.select("concept_id", F.col("vec").alias("_cvec"))
-    pairs = over_rows(entities.select(id_col, F.col("vec").alias("_evec")), c, ["concept_id", "_cvec"])
+    blocks = max(-(-concepts.count() // CONCEPT_BLOCK), 1)
+    grouped = concepts.groupBy(F.pmod(F.xxhash64("concept_id"), F.lit(blocks)).cast("int").alias("_block")).agg(
+        F.collect_list(F.struct("concept_id", F.col("vec").alias("_cvec"))).alias("_concepts"))
+    placed = entities.select(id_col, F.col("vec").alias("_evec"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    # up to so many blocks are broadcast: 100 of 1,000 vectors of 20 numbers take 16 MB
+    pairs = join_keys(placed, grouped, ["_block"], "inner", n_keys=blocks, limit=100).select(id_col, "_evec", F.inline("_concepts"))
 
     def sigmoid(x):
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from proficio.plans import prepare
-from proficio.plans.cross_validation import Store, cross_validate
+from proficio.plans.cross_validation import Store, cross_validate, held_out_predictions
 from proficio.plans.prepare_jobs import multi_skill
 from proficio.session import pin, store_root
 from proficio.sources.store import data_tag, settings_tag
@@ -20,17 +20,26 @@ def _prepared(spark: SparkSession, data_dir: str, settings: prepare.Settings | N
     return pin(prepared.responses.select("user_id", "item_id", "score")), prepared
 
 
-def _cross_validate(spark: SparkSession, data_dir: str, kind: str, **fit_args) -> DataFrame:
-    """Cross-validation on the stored prepared log, with models and ledger kept beside it."""
+# The models compared, with their settings.
+MODELS = {"IRT": {}, "NCDM": {}, "KaNCD": {"dim": 20, "mf_type": "gmf"}, "CAKE": {}}
+
+
+def _fit_inputs(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, dict]:
+    """The stored prepared log, and what ``kind`` needs besides it, with models and ledger kept beside the log."""
     prepared = multi_skill(spark, data_dir)
     responses = prepared.responses.select("user_id", "item_id", "score")
     # the ledger tells versions of the data set apart
-    store = Store(f"{store_root(spark)}/runs", f"answer_log-{settings_tag({'data': data_tag(responses)})}")
+    inputs = {"store": Store(f"{store_root(spark)}/runs", f"answer_log-{settings_tag({'data': data_tag(responses)})}")} | MODELS[kind]
     if kind != "IRT":
-        fit_args["item_concepts"] = prepared.item_concepts
+        inputs["item_concepts"] = prepared.item_concepts
     if kind == "CAKE":
-        fit_args["n_concepts"] = max(_q_concept_count(spark, data_dir), 1)
-    return cross_validate(responses, kind, store=store, **fit_args)
+        inputs["n_concepts"] = max(_q_concept_count(spark, data_dir), 1)
+    return responses, inputs
+
+
+def _cross_validate(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    responses, inputs = _fit_inputs(spark, data_dir, kind)
+    return cross_validate(responses, kind, **inputs)
 
 
 def irt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def ncdm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kancd_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold KaNCD evaluation (20 latent dimensions, gmf interaction)."""
-    return _cross_validate(spark, data_dir, "KaNCD", dim=20, mf_type="gmf")
+    return _cross_validate(spark, data_dir, "KaNCD")
 
 
 def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +69,35 @@ def cake_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cross_validate(spark, data_dir, "CAKE")
 
 
+def quality_by_concept(predictions: DataFrame, item_concepts: DataFrame) -> DataFrame:
+    """How well ``predictions(model, item_id, score, p)`` fit the answers, per model and concept.
+
+    An answer counts fully for each concept of its item, and not at all without one.
+    """
+    from pyspark.sql import functions as F
+
+    from proficio.functions.joins import join_keys
+    from proficio.operators.metrics import evaluate
+    rows = pin(join_keys(predictions.select("model", "item_id", "score", "p"), item_concepts.distinct(), ["item_id"], "inner"))
+    by = ["model", "concept_id"]
+    return evaluate(rows, by, "score", "p").join(rows.groupBy(*by).agg(F.sum("score").alias("n_right")), by).select(
+        *by, F.col("n").alias("n_answers"), F.col("n_right").cast("long").alias("n_right"), "acc", "auc", "mae", "rmse")
+
+
+def concept_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each concept, how well each cross-validated model predicts the answers that its training left out."""
+    from pyspark.sql import functions as F
+    predictions = []
+    for kind in MODELS:
+        responses, inputs = _fit_inputs(spark, data_dir, kind)
+        predictions.append(held_out_predictions(responses, kind, **inputs).select("item_id", "score", "p", F.lit(kind).alias("model")))
+    prepared = multi_skill(spark, data_dir)
+    names = prepared.keys["skills"].select(F.col("dense_id").cast("int").alias("concept_id"), F.col("raw_id").alias("token"))
+    found = quality_by_concept(reduce(DataFrame.unionByName, predictions), prepared.item_concepts)
+    return found.join(names, "concept_id").select(
+        "model", "concept_id", "token", "n_answers", "n_right", "acc", "auc", "mae", "rmse")
+
+
 def mark_best(runs: DataFrame, choice: str) -> DataFrame:
     """``runs`` with ``best``: true on all rows of each ``choice`` whose mean auc is the highest; nulls are ignored."""
     from pyspark.sql import functions as F
