@@ -43,7 +43,7 @@ def test_split_is_stored_partitioned_and_reused(spark, tmp_path):
     assert split.count() == again.count() == 6 * 12 * 5
     empty = build_split(responses.limit(0), "basic")
     assert store_split(spark, lambda: empty, str(tmp_path / "empty"), settings, empty.schema)[0].count() == 0
-    folder = [d for d in os.listdir(tmp_path)][0]
+    folder = next(d for d in os.listdir(tmp_path) if d != "empty")
     entries = set(os.listdir(tmp_path / folder / "split"))
     assert {"_SUCCESS", "fold_n=0", "fold_n=4"} <= entries
     assert {"part=train", "part=test", "part=valid"} <= set(os.listdir(tmp_path / folder / "split" / "fold_n=0"))
