@@ -54,3 +54,13 @@ def test_values_at_met_concepts_give_the_model_of_whole_vectors(spark):
             whole = np.array([float(k in concepts[i]) for k in range(width)])[None, :]
             logit, _ = neural.forward(spec, P, np.array([got_users[u]]), np.array([got_items[i].vec]), np.array([got_items[i].disc]), whole, "gmf")
             assert r.p == pytest.approx(1 / (1 + np.exp(-logit[0])), abs=1e-6)
+
+
+def test_learners_values_meet_the_pairs_last(spark, capsys):
+    train = spark.createDataFrame([(u, i, (u + i) % 2) for u in range(4) for i in range(6)], "user_id long, item_id long, y int")
+    q = spark.createDataFrame([(i, i) for i in range(6)], "item_id long, concept_id int")
+    model = neural.fit("NCDM", train, q, epochs=1, steps_per_epoch=1)
+    neural.predict(model, train.select("user_id", "item_id")).explain()
+    # the plan starts with what runs last
+    last = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "user_id" in last and "item_id" not in last
