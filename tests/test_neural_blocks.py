@@ -1,6 +1,9 @@
 """Training moves only what blocks have in common: a block's own learners keep their values in place."""
 
+import gc
+
 import numpy as np
+from pyspark import RDD
 
 from proficio.operators import neural
 
@@ -27,3 +30,15 @@ def test_rows_of_different_sizes_move_alone():
     rows = neural._Rows(np.array([1, 4, 6]), np.array([2, 0, 3]), np.zeros(5, np.float32))
     rows.move(np.array([2]), np.array([1.0, -2.0, 3.0]), 0.1)
     assert np.allclose(rows.vec, [0, 0, -0.1, 0.1, -0.1], atol=1e-6) and rows.t.tolist() == [0, 0, 1]
+
+
+def test_an_epoch_keeps_no_hold_on_its_steps(spark, monkeypatch):
+    def held():
+        gc.collect()
+        return sum(isinstance(found, RDD) for found in gc.get_objects())
+    train = spark.createDataFrame([(u, i, (u + i) % 2) for u in range(4) for i in range(6)], "user_id long, item_id long, y int")
+    before, after = held(), []
+    monkeypatch.setattr(neural, "release", lambda _: after.append(held() - before))
+    neural.fit("CAKE", train, None, n_concepts=3, epochs=2, steps_per_epoch=2)
+    # blocks and shards
+    assert after == [2, 2]
