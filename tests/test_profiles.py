@@ -60,3 +60,9 @@ def test_training_history_has_a_row_for_each_epoch(spark):
     rows = neural.training_history(neural.fit("NCDM", answers, concepts, monitor=answers, epochs=2)).orderBy("epoch").collect()
     assert [r.epoch for r in rows] == [rows[0].epoch, rows[0].epoch + 1]
     assert all(0 <= r.acc <= 1 and r.rmse >= r.mae for r in rows)
+
+
+def test_a_profile_gathers_each_learner_once(spark, split, capsys):
+    user_profile(split, spark.createDataFrame(CONCEPTS, "item_id long, concept_id int")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "user_id" not in joins[0]
